@@ -110,7 +110,7 @@ def generate_feature_store(spark: SparkSession, data_dir: str, config: ChurnConf
     the persisted table rather than from the lineage that built it.
     """
     snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore(spark)
+    store = SnapshotStore.for_source(spark, data_dir)
     features = snap.features()
     store.write(FEATURES_KIND, features, snap.as_of)
     stored = store.read_date(FEATURES_KIND, snap.as_of).select(*ops.FEATURE_COLUMNS)

@@ -12,6 +12,8 @@ cuts lineage goes under the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,18 @@ class SnapshotStore:
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, data_dir: str) -> "SnapshotStore":
+        """The store of one landed dataset: outputs built from different source
+        folders never mix, so "newest snapshot" always means newest of that data."""
+        name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+        tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:8]
+        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+        return cls(spark, f"{store_root(spark)}/{safe}-{tag}")
+
+    def has_date(self, kind: str, snapshot_date: dt.date | dt.datetime, fmt: str = "parquet") -> bool:
+        return self._exists(f"{self.path(kind, fmt)}/snapshot_date={date_text(snapshot_date)}")
+
     def path(self, kind: str, fmt: str = "parquet") -> str:
         return f"{self.root}/{kind}/{fmt}"
 
@@ -106,7 +120,10 @@ class SnapshotStore:
         return df.filter(F.col("snapshot_date").cast("string") == newest)
 
     def exists(self, kind: str, fmt: str = "parquet") -> bool:
+        return self._exists(self.path(kind, fmt))
+
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(kind, fmt))
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
