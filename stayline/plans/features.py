@@ -123,3 +123,8 @@ def generate_feature_store(spark: SparkSession, data_dir: str, config: ChurnConf
 
 
 GENERATE_FEATURE_STORE_SQL = _FEATURES + "\nSELECT * FROM features"
+
+
+def feature_snapshot(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """The feature snapshot as a lazy DataFrame, without writing it."""
+    return snapshot(spark, data_dir, config).features()

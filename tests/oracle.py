@@ -34,6 +34,10 @@ def _norm_value(v):
             return _norm_value(v.item())
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     try:
