@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import EXPORT_CONFIG, ChurnConfig
-from ..sources.store import SnapshotStore, checkpoint_root
+from ..sources.store import SnapshotStore
 from ..streaming import checkins as ops
 from .sql_common import ATTENDANCE_CTE, with_ctes
 
@@ -21,9 +21,10 @@ DAILY_FINAL = "daily_on_time_final"
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[SnapshotStore, str]:
+    """The store and the stream's progress folder, kept beside its output so the
+    two can never disagree about which files were processed."""
     store = SnapshotStore.for_source(spark, data_dir)
-    slug = store.root.rsplit("/", 1)[-1]
-    return store, f"{checkpoint_root(spark)}/stayline/{slug}/{name}"
+    return store, f"{store.root}/_streams/{name}"
 
 
 def stream_clean_checkins(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
@@ -40,7 +41,7 @@ def stream_member_activity(spark: SparkSession, data_dir: str, config: ChurnConf
     store, checkpoint = _paths(spark, data_dir, ACTIVITY_LOG)
     log = f"{store.root}/{ACTIVITY_LOG}"
     ops.member_activity_stream(ops.checkin_stream(spark, data_dir), config, log, checkpoint)
-    return ops.latest_per_key(spark, log, "member_id", ops.MEMBER_ACTIVITY_COLUMNS)
+    return ops.latest_per_key(spark, log, "member_id", ops.MEMBER_ACTIVITY_COLUMNS, ops.MEMBER_ACTIVITY_SCHEMA)
 
 
 STREAM_MEMBER_ACTIVITY_SQL = with_ctes(ATTENDANCE_CTE) + """
@@ -53,7 +54,7 @@ def stream_daily_checkins(spark: SparkSession, data_dir: str, config: ChurnConfi
     log = f"{store.root}/{DAILY_LOG}"
     final = f"{store.root}/{DAILY_FINAL}"
     ops.daily_checkins_stream(spark, ops.checkin_stream(spark, data_dir), config, log, final, checkpoint)
-    return ops.latest_per_key(spark, log, "checkin_date", ops.DAILY_COLUMNS).select("checkin_date", "on_time", "late")
+    return ops.latest_per_key(spark, log, "checkin_date", ops.DAILY_COLUMNS, ops.DAILY_SCHEMA).select("checkin_date", "on_time", "late")
 
 
 STREAM_DAILY_CHECKINS_SQL = with_ctes(ATTENDANCE_CTE) + """

@@ -72,13 +72,27 @@ def _upsert_log(log_path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, log_path: str, key: str, cols: list[str]) -> DataFrame:
-    """The current table behind an upsert log: each key's row from its latest batch."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def latest_per_key(spark: SparkSession, log_path: str, key: str, cols: list[str], schema: str | None = None) -> DataFrame:
+    """The current table behind an upsert log: each key's row from its latest batch.
+
+    An empty stream never writes the log; then the table is empty (``schema``
+    gives its columns).
+    """
+    if not _exists(spark, log_path):
+        return spark.createDataFrame([], schema or ", ".join([f"{key} string", *[f"{c} string" for c in cols]]))
     log = spark.read.parquet(log_path)
     return log.groupBy(key).agg(F.max(F.struct("batch_id", *cols)).alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 MEMBER_ACTIVITY_COLUMNS = ["checkins", "first_checkin", "last_checkin", "last_ingested_at"]
+MEMBER_ACTIVITY_SCHEMA = (
+    "member_id string, checkins bigint, first_checkin timestamp_ntz, last_checkin timestamp_ntz, last_ingested_at timestamp_ntz"
+)
 
 
 def member_activity_stream(stream: DataFrame, config: ChurnConfig, log_path: str, checkpoint: str, available_now: bool = True):
@@ -95,6 +109,7 @@ def member_activity_stream(stream: DataFrame, config: ChurnConfig, log_path: str
 
 
 DAILY_COLUMNS = ["on_time", "late", "max_ingested_at"]
+DAILY_SCHEMA = "checkin_date date, on_time bigint, late bigint, max_ingested_at timestamp_ntz"
 
 
 def _final_by(progress: dt.datetime):
@@ -107,10 +122,8 @@ def _daily_sink(spark: SparkSession, log_path: str, final_path: str):
     upsert = _upsert_log(log_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_path)
-        fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         before = None
-        if fs.exists(fs_path):
+        if _exists(spark, log_path):
             before = (
                 spark.read.parquet(log_path).filter(F.col("batch_id") < batch_id).agg(F.max("max_ingested_at")).first()[0]
             )
@@ -118,7 +131,7 @@ def _daily_sink(spark: SparkSession, log_path: str, final_path: str):
         after = spark.read.parquet(log_path).filter(F.col("batch_id") <= batch_id).agg(F.max("max_ingested_at")).first()[0]
         if after is None:
             return
-        current = latest_per_key(spark, log_path, "checkin_date", DAILY_COLUMNS)
+        current = latest_per_key(spark, log_path, "checkin_date", DAILY_COLUMNS, DAILY_SCHEMA)
         newly = current.filter(_final_by(after))
         if before is not None:
             newly = newly.filter(~_final_by(before))
