@@ -51,11 +51,12 @@ def encoders(cats: tuple[str, ...]) -> list:
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
         for c in cats
     ]
+    # The indexer already reserves the last index for unseen values, and the
+    # encoder's dropLast removes exactly that slot.
     onehot = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in cats],
         outputCols=[f"{c}_vec" for c in cats],
         dropLast=True,
-        handleInvalid="keep",
     )
     return [*indexers, onehot]
 

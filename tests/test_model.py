@@ -50,3 +50,6 @@ def test_encoding_and_scaling(spark, config):
     onehot = model.one_hot_encode(spark, d, config)
     sums = onehot.select(F.aggregate("tenure_bucket_onehot", F.lit(0.0), lambda a, x: a + x).alias("t")).distinct().collect()
     assert {r.t for r in sums} <= {0.0, 1.0}
+    training = model.snapshot(spark, d, config).training()
+    bands = training.select("tenure_bucket").distinct().count()
+    assert onehot.select(F.size("tenure_bucket_onehot")).distinct().collect()[0][0] == bands
