@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN")
 
 
+# Characters removed from both ends of text: space, tab, line feed, carriage
+# return, form feed and vertical tab (``trim`` alone removes only spaces).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove outer white space, tabs and line breaks included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove outer white space, tabs and line breaks included."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:

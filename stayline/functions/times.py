@@ -18,34 +18,33 @@ from .text import strip_ws
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
 
-def _iso_checkin_text(s: Column) -> Column:
-    """ISO ``yyyy-MM-dd HH:mm:ss`` text for the four check-in layouts, else null."""
+def parse_checkin_time(col: Column) -> Column:
+    """Check-in time read from 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss',
+    'MM/dd/yyyy HH:mm' or 'yyyy-MM-dd' after trimming; null otherwise.
+
+    The ISO layouts are cast directly (the cast reads 'T' and date-only text);
+    the month-first layout is rewritten to ISO first.
+    """
+    s = strip_ws(col)
     return (
-        F.when(s.rlike(rf"^{_DATE} \d{{2}}:\d{{2}}:\d{{2}}$"), s)
-        .when(s.rlike(rf"^{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}$"), F.regexp_replace(s, "T", " "))
+        F.when(s.rlike(rf"^{_DATE}([ T]\d{{2}}:\d{{2}}:\d{{2}})?$"), s.try_cast("timestamp_ntz"))
         .when(
             s.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"),
-            F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$1-$2 $4:$5:00"),
+            F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$1-$2 $4:$5:00").try_cast("timestamp_ntz"),
         )
-        .when(s.rlike(rf"^{_DATE}$"), F.concat(s, F.lit(" 00:00:00")))
     )
 
 
-def parse_checkin_time(col: Column) -> Column:
-    """Check-in time read from 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss',
-    'MM/dd/yyyy HH:mm' or 'yyyy-MM-dd' after trimming; null otherwise."""
-    return _iso_checkin_text(strip_ws(col)).try_cast("timestamp_ntz")
-
-
 def parse_roster_date(col: Column) -> Column:
     """Roster date read from 'yyyy-MM-dd', 'MM/dd/yyyy' or 'yyyy-MM-dd HH:mm:ss'; null otherwise."""
     s = strip_ws(col)
-    iso = (
-        F.when(s.rlike(rf"^{_DATE}$"), F.concat(s, F.lit(" 00:00:00")))
-        .when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2 00:00:00"))
-        .when(s.rlike(rf"^{_DATE} \d{{2}}:\d{{2}}:\d{{2}}$"), s)
+    return (
+        F.when(s.rlike(rf"^{_DATE}( \d{{2}}:\d{{2}}:\d{{2}})?$"), s.try_cast("timestamp_ntz"))
+        .when(
+            s.rlike(r"^\d{2}/\d{2}/\d{4}$"),
+            F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2").try_cast("timestamp_ntz"),
+        )
     )
-    return iso.try_cast("timestamp_ntz")
 
 
 def ts_lit(value: dt.datetime | dt.date) -> Column:
