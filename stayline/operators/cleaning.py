@@ -90,14 +90,18 @@ def first_checkins(attendance: DataFrame) -> DataFrame:
     return attendance.groupBy("member_id").agg(F.min("class_ts").alias("first_checkin"))
 
 
-def backfill_member_since(typed_roster: DataFrame, attendance: DataFrame) -> DataFrame:
+def backfill_member_since(typed_roster: DataFrame, attendance: DataFrame | None, firsts: DataFrame | None = None) -> DataFrame:
     """Roster rows with a missing join date filled from the member's first check-in.
 
     Keeps ``roster_member_since`` (the row's own value) and ``first_checkin``.
+    ``firsts`` (member_id, first_checkin) may be given instead of the log, when
+    a job already aggregates the log per member.
     """
+    if firsts is None:
+        firsts = first_checkins(attendance)
     return (
         typed_roster.withColumnRenamed("member_since", "roster_member_since")
-        .join(first_checkins(attendance), "member_id", "left")
+        .join(firsts.select("member_id", "first_checkin"), "member_id", "left")
         .withColumn("member_since", F.coalesce("roster_member_since", "first_checkin"))
     )
 
@@ -133,10 +137,10 @@ def latest_roster_record(roster: DataFrame) -> DataFrame:
     )
 
 
-def current_roster(members: DataFrame, attendance: DataFrame) -> DataFrame:
+def current_roster(members: DataFrame, attendance: DataFrame | None, firsts: DataFrame | None = None) -> DataFrame:
     """The roster as every job uses it: one typed, backfilled record per member
     with its normalized plan label."""
-    backfilled = backfill_member_since(type_roster(members), attendance).drop("roster_member_since", "first_checkin")
+    backfilled = backfill_member_since(type_roster(members), attendance, firsts).drop("roster_member_since", "first_checkin")
     latest = latest_roster_record(backfilled)
     return latest.select(
         "member_id",

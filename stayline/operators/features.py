@@ -93,6 +93,29 @@ def activity_aggregates(att_as_of: DataFrame, as_of: dt.datetime, config: ChurnC
     )
 
 
+def member_aggregates(attendance: DataFrame, as_of: dt.datetime, config: ChurnConfig) -> DataFrame:
+    """Per member over the whole log: the first check-in of all time (for roster
+    join dates) and, for check-ins at or before ``as_of``, the figures of
+    ``activity_aggregates``. Members whose check-ins all fall after ``as_of``
+    have ``lifetime_attend`` 0.
+
+    Feeding both the roster and the features from this one aggregate lets Spark
+    reuse a single shuffle of the log for the whole snapshot.
+    """
+    b = window_bounds(as_of, config)
+    ts = F.col("class_ts")
+    seen = ts <= ts_lit(as_of)
+    return attendance.groupBy("member_id").agg(
+        F.min(ts).alias("first_checkin"),
+        F.min(F.when(seen, ts)).alias("first_seen"),
+        F.max(F.when(seen, ts)).alias("last_checkin"),
+        F.count_if(seen).alias("lifetime_attend"),
+        F.count_if(ts.between(ts_lit(b["recent_lo"]), ts_lit(as_of))).alias("attend_recent_28"),
+        F.count_if(ts.between(ts_lit(b["prior_lo"]), ts_lit(b["prior_hi"]))).alias("attend_prior_29_84"),
+        F.count_if(seen & (folded(F.col("class_type")) == config.share_class_type.lower())).alias("share_count"),
+    )
+
+
 def activity_features(aggregates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Derived per-member columns: elapsed days, share and tenure band."""
     a = ts_lit(as_of)
@@ -144,10 +167,17 @@ def enrich_with_roster(members: DataFrame, roster: DataFrame | None) -> DataFram
 
 
 def feature_store(
-    attendance: DataFrame, roster: DataFrame | None, as_of: dt.datetime, config: ChurnConfig
+    attendance: DataFrame, roster: DataFrame | None, as_of: dt.datetime, config: ChurnConfig,
+    aggregates: DataFrame | None = None,
 ) -> DataFrame:
-    """The 18-column feature snapshot: one row per member with a check-in at or before ``as_of``."""
-    aggregates = activity_aggregates(checkins_as_of(attendance, as_of), as_of, config)
+    """The 18-column feature snapshot: one row per member with a check-in at or before ``as_of``.
+
+    ``aggregates`` may carry ``member_aggregates`` already built for this snapshot.
+    """
+    if aggregates is None:
+        aggregates = activity_aggregates(checkins_as_of(attendance, as_of), as_of, config)
+    else:
+        aggregates = aggregates.filter(F.col("lifetime_attend") > 0)
     return enrich_with_roster(activity_features(aggregates, as_of), roster).select(*FEATURE_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators.cleaning import clean_attendance, current_roster
-from ..operators.features import checkins_as_of, feature_store, resolve_as_of
+from ..operators.features import checkins_as_of, feature_store, member_aggregates, resolve_as_of
 from ..operators.labels import label_features, training_frame
 from ..operators.outreach import latest_scores
 from ..sources.tables import read_checkins, read_members, read_table
@@ -27,12 +27,13 @@ class Snapshot:
     roster: DataFrame
     as_of: dt.datetime
     config: ChurnConfig
+    aggregates: DataFrame | None = None
 
     def checkins(self) -> DataFrame:
         return checkins_as_of(self.attendance, self.as_of)
 
     def features(self) -> DataFrame:
-        return feature_store(self.attendance, self.roster, self.as_of, self.config)
+        return feature_store(self.attendance, self.roster, self.as_of, self.config, self.aggregates)
 
     def training(self) -> DataFrame:
         return training_frame(label_features(self.features(), self.as_of))
@@ -43,9 +44,13 @@ def attendance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_
 
 
 def snapshot(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> Snapshot:
+    """The clean log, the snapshot instant, one per-member aggregate of the log,
+    and the roster backfilled from that same aggregate."""
     att = attendance(spark, data_dir, config)
-    roster = current_roster(read_members(spark, data_dir), att)
-    return Snapshot(att, roster, resolve_as_of(att, config), config)
+    as_of = resolve_as_of(att, config)
+    aggregates = member_aggregates(att, as_of, config)
+    roster = current_roster(read_members(spark, data_dir), None, aggregates)
+    return Snapshot(att, roster, as_of, config, aggregates)
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
