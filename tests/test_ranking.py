@@ -39,7 +39,7 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "score double, churned long")
 
 
-def test_reference_example(spark):
+def test_worked_example(spark):
     ap = average_precision(frame(spark, TEN)).first()
     assert (ap.rows, ap.positives) == (10, 3)
     assert ap.pr_auc == pytest.approx((1 + 2 / 3 + 3 / 5) / 3)
