@@ -99,8 +99,9 @@ def member_aggregates(attendance: DataFrame, as_of: dt.datetime, config: ChurnCo
     ``activity_aggregates``. Members whose check-ins all fall after ``as_of``
     have ``lifetime_attend`` 0.
 
-    Feeding both the roster and the features from this one aggregate lets Spark
-    reuse a single shuffle of the log for the whole snapshot.
+    The roster's join dates and the features are defined from this one
+    aggregate. Column pruning trims the roster's copy to ``first_checkin``, so
+    the physical plan still scans the log once per branch.
     """
     b = window_bounds(as_of, config)
     ts = F.col("class_ts")
