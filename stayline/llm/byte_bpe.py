@@ -21,7 +21,7 @@ from .batches import steps, texts_of
 
 # How byte-level vocabularies split a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 def byte_letters() -> list[str]:

@@ -5,7 +5,7 @@ the hash of every variant with one word taken out, together with the place of
 that word, and under its own hash with every place where a word could be put in.
 Lines that meet under one key differ by one word at most, so each only needs to
 be compared with the earliest line there. Only lines that share their first or
-last half with another line can have such a partner, and only they are posted.
+last few words with another line can have such a partner, and only they are posted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from .word_arrays import BACK, PLACES, STEP, mix, powers, word_hashes
 MIN_WORDS = 3
 # One changed word in fewer words than this may change what a line says.
 MIN_WORDS_NEAR = 10
+# One change leaves the first or the last half of so many words as they are.
+BORDER_WORDS = MIN_WORDS_NEAR // 2
 LINE_BREAK = 10
 
 
@@ -48,7 +50,7 @@ def _run(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Hash and half-line keys of every line of ``MIN_WORDS`` words or more."""
+    """Hash of every line of ``MIN_WORDS`` words or more; of its first and last words if a near repeat counts."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,22 +59,19 @@ def line_table(docs: DataFrame) -> DataFrame:
                 size = np.diff(ends)
                 own = np.flatnonzero(size >= MIN_WORDS)
                 start, end, size, sums = ends[:-1][own], ends[1:][own], size[own], _sums(words)
-                keys = np.zeros((len(own), 4), np.uint64)
-                for i, (shorter, at_end) in enumerate(((0, False), (0, True), (1, False), (1, True))):
-                    half = (size - shorter) // 2
-                    run = _run(sums, end - half, end) if at_end else _run(sums, start, start + half)
-                    keys[:, i] = mix(run + PLACES[int(at_end)] * (size - shorter).astype(np.uint64))
                 near = size >= MIN_WORDS_NEAR
-                offsets = np.r_[0, np.cumsum(4 * near)].astype(np.int32)
+                border = np.where(near, BORDER_WORDS, 0)
+                head, tail = mix(_run(sums, start, start + border)), mix(_run(sums, end - border, end) + PLACES[1])
                 columns = [
                     batch.column(0).take(pa.array(first + row[own])),
                     pa.array(number[own].astype(np.int32)),
                     pa.array(mix(_run(sums, start, end) + size.astype(np.uint64)).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[near].ravel().view(np.int64))),
+                    pa.array(head.view(np.int64), mask=~near),
+                    pa.array(tail.view(np.int64), mask=~near),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "halves"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "head", "tail"])
 
-    return docs.mapInArrow(lines, "doc_id long, line int, hash long, halves array<long>")
+    return docs.mapInArrow(lines, "doc_id long, line int, hash long, head long, tail long")
 
 
 def line_variants(docs: DataFrame) -> DataFrame:
@@ -112,9 +111,9 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of distinct lines that an earlier line equals but for one word."""
-    halves = distinct.filter("size(halves) > 0").select("hash", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(shared, "half", "left_semi").select("hash", "first").distinct()
+    borders = distinct.filter("head IS NOT NULL").select("first", F.explode(F.array("head", "tail")).alias("border"))
+    shared = borders.groupBy("border").agg(F.count("*").alias("n")).filter("n > 1").select("border")
+    chosen = borders.join(shared, "border", "left_semi").select("first").distinct()
     by_doc = chosen.groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
     posted = cut_lineage(line_variants(docs.join(by_doc, "doc_id").select("doc_id", "text", "lines")))
     posted = posted.select(F.struct("doc_id", "line").alias("place"), "keys", "words")
@@ -140,7 +139,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = cut_lineage(line_table(docs))
-    distinct = cut_lineage(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m")).select("hash", F.struct("m.doc_id", "m.line").alias("first"), "m.halves"))
+    distinct = cut_lineage(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("head").alias("head"), F.min("tail").alias("tail")))
     near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
     verdict = distinct.select("hash", "first").join(near, "hash", "left")
     gone = lines.select("doc_id", "line", "hash").join(verdict, "hash").filter("near OR first != struct(doc_id, line)")

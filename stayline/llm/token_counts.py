@@ -21,7 +21,7 @@ SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
 # A word is a run of spaces with the text up to the next space or line break: no piece spans two words.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class MergeTable:
