@@ -19,9 +19,9 @@ from .quality_rules import with_let
 UNIT = r"(?s).{1,39}?[aensrt]\b|.{1,40}"
 KMER = 2
 ORDERED = 2
-VALUES = 16
+VALUES = 24
 # The values choose among so many smallest k-mers of a text; a power of two.
-SKETCH = 32
+SKETCH = 64
 # Aim of rows in one run of neighbouring ids.
 RUN_ROWS = 2_000
 MOST_RUNS = 4_096
