@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from .text import strip_ws
 
+# Labels that plan texts are sorted into.
+PLAN_LABELS = ("Coach/Staff", "Unlimited", "Limited", "Other")
+
 # Roster plan classifier.
 # Exact plan texts that mark staff accounts.
 STAFF_PLANS = ("coach", "staff", "vip staff")

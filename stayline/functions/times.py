@@ -65,8 +65,12 @@ def clamp_to_day(ts: Column, today: dt.date) -> Column:
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole days elapsed from ``start`` to ``end``, rounded down (18:00 to next midnight is 0)."""
-    return F.timestamp_diff("DAY", start, end).cast("bigint")
+    """Whole days elapsed from ``start`` to ``end``, rounded down (18:00 to next midnight is 0).
+
+    The times have no zone, and neither has their difference: the session's time
+    zone and its clock changes play no part.
+    """
+    return F.date_part(F.lit("DAY"), end - start).cast("bigint")
 
 
 def month_text(ts: Column) -> Column:

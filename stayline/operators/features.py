@@ -43,10 +43,20 @@ FEATURE_COLUMNS = (
 ROSTER_FEATURES = ("plan_norm", "status", "plan_cancel_date", "plan_end_date", "member_since", "first_name", "last_name")
 
 
+class EmptyLogError(ValueError):
+    """No check-in tells the snapshot date."""
+
+
 def midnight(day: dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
 
+def latest_possible(config: ChurnConfig, requested: dt.date | None = None) -> dt.datetime:
+    """Midnight of the earliest of the clock date, the configured override and a requested date."""
+    caps = [d for d in (config.clock(), config.as_of_override, requested) if d is not None]
+    return midnight(min(d.date() if isinstance(d, dt.datetime) else d for d in caps))
+
+
 def resolve_as_of(attendance: DataFrame, config: ChurnConfig, requested: dt.date | None = None) -> dt.datetime:
     """Midnight of the earliest of the latest check-in's date, the clock date,
     the configured override and an optional requested date.
@@ -55,13 +65,12 @@ def resolve_as_of(attendance: DataFrame, config: ChurnConfig, requested: dt.date
     and a short probe (``take(1)``) proves it; only otherwise does the job scan
     for the latest check-in. An empty log is an error.
     """
-    caps = [d for d in (config.clock(), config.as_of_override, requested) if d is not None]
-    cap = midnight(min(d.date() if isinstance(d, dt.datetime) else d for d in caps))
+    cap = latest_possible(config, requested)
     if attendance.filter(F.col("class_ts") >= ts_lit(cap)).select(F.lit(1)).take(1):
         return cap
     latest = attendance.agg(F.max("class_ts")).first()[0]
     if latest is None:
-        raise ValueError("cannot fix a snapshot date: the attendance log has no check-ins")
+        raise EmptyLogError("cannot fix a snapshot date: the attendance log has no check-ins")
     return min(midnight(latest), cap)
 
 
@@ -191,11 +200,14 @@ def class_type_pivot(att_as_of: DataFrame) -> DataFrame:
     """Zero-filled check-in counts per member, one ``class_count_<Title>`` column per class type.
 
     Class types are trimmed and case-folded before pivoting, so 'Endurance' and
-    'ENDURANCE ' share one column. The distinct types (a small set) are read
-    first so the pivot needs no extra pass.
+    'ENDURANCE ' share one column. The distinct types are read first so the pivot
+    needs no extra pass; more of them than ``spark.sql.pivotMaxValues`` are an error.
     """
     keyed = att_as_of.select("member_id", folded(F.col("class_type")).alias("ctype"))
-    types = sorted(r[0] for r in keyed.select("ctype").distinct().collect() if r[0] is not None)
+    most = int(att_as_of.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    types = sorted(r[0] for r in keyed.select("ctype").filter("ctype IS NOT NULL").distinct().limit(most + 1).collect())
+    if len(types) > most:
+        raise ValueError(f"more than {most} class types: too many for a column each (spark.sql.pivotMaxValues)")
     wide = keyed.groupBy("member_id").pivot("ctype", types).count().fillna(0)
     # Pivot columns come back in the order of ``types``; rename by position.
     return wide.toDF("member_id", *[f"class_count_{title_case(t)}" for t in types])

@@ -17,13 +17,14 @@ from ..config import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, EXPORT_CONFIG, C
 from ..operators import backfill as ops
 from ..operators import labels as label_ops
 from ..operators.features import FEATURE_COLUMNS
-from ..sources.store import SnapshotStore, date_text
+from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy
 from .common import snapshot
 from .sql_common import ATTENDANCE_CTE, ROSTER_CTE, strip_sql, with_ctes
 
 BACKFILL_KIND = "features_backfill"
 STACKED_KIND = "training_backfill"
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "snapshot_date string, completed_at timestamp_ntz, inputs string"
 DATES_PER_BATCH = 8
 
 STACKED_COLUMNS = (
@@ -46,18 +47,18 @@ def backfill_dates() -> list[dt.datetime]:
     return month_ends(BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH)
 
 
-def _completed(spark: SparkSession, store: SnapshotStore, kind: str) -> set[str]:
+def _completed(spark: SparkSession, store: SnapshotStore, kind: str, tag: str) -> set[str]:
+    """Dates whose stored rows were last built from the same inputs and settings."""
     path = f"{store.path(kind)}/{MANIFEST}"
     if not store._exists(path):
         return set()
-    return {r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()}
+    last = spark.read.schema(MANIFEST_SCHEMA).parquet(path).groupBy("snapshot_date").agg(F.max_by("inputs", "completed_at").alias("inputs"))
+    return {r.snapshot_date for r in last.collect() if r.inputs == tag}
 
 
-def _mark_done(spark: SparkSession, store: SnapshotStore, kind: str, dates: list[dt.datetime]) -> None:
-    rows = [(date_text(d), dt.datetime.now().replace(microsecond=0)) for d in dates]
-    spark.createDataFrame(rows, "snapshot_date string, completed_at timestamp_ntz").write.mode("append").parquet(
-        f"{store.path(kind)}/{MANIFEST}"
-    )
+def _mark_done(spark: SparkSession, store: SnapshotStore, kind: str, dates: list[dt.datetime], tag: str) -> None:
+    rows = [(date_text(d), dt.datetime.now(), tag) for d in dates]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{store.path(kind)}/{MANIFEST}")
 
 
 def build_feature_backfill(
@@ -72,24 +73,21 @@ def build_feature_backfill(
     skipping dates already complete unless ``rebuild``. Returns the dates built."""
     store = SnapshotStore.for_source(spark, data_dir)
     wanted = sorted(dates or backfill_dates())
-    done = set() if rebuild else _completed(spark, store, BACKFILL_KIND)
+    tag = inputs_tag(spark, data_dir, config)
+    done = set() if rebuild else _completed(spark, store, BACKFILL_KIND, tag)
     pending = [d for d in wanted if date_text(d) not in done]
     if not pending:
         return []
     snap = snapshot(spark, data_dir, config)
     daily = ops.daily_activity(snap.attendance, config)
     # Cut the lineage once: every batch reads the reduced daily table.
-    daily = daily.checkpoint() if spark.sparkContext.getCheckpointDir() else daily.persist()
-    roster = snap.roster.persist()
-    try:
-        for start in range(0, len(pending), batch):
-            chunk = pending[start : start + batch]
-            rows = ops.multi_snapshot_features(daily, roster, chunk, config)
-            store.write(BACKFILL_KIND, rows, F.date_format("snapshot_as_of", "yyyy-MM-dd"))
-            _mark_done(spark, store, BACKFILL_KIND, chunk)
-    finally:
-        roster.unpersist()
-        daily.unpersist()
+    daily = own_copy(daily)
+    roster = own_copy(snap.roster) if snap.roster is not None else None
+    for start in range(0, len(pending), batch):
+        chunk = pending[start : start + batch]
+        rows = ops.multi_snapshot_features(daily, roster, chunk, config)
+        store.write(BACKFILL_KIND, rows.hint("rebalance", F.col("snapshot_as_of")), F.date_format("snapshot_as_of", "yyyy-MM-dd"))
+        _mark_done(spark, store, BACKFILL_KIND, chunk, tag)
     return pending
 
 
@@ -135,10 +133,9 @@ def stacked_training_snapshots(spark: SparkSession, data_dir: str, config: Churn
     written into its own snapshot partition."""
     features = backfill_feature_snapshots(spark, data_dir, config)
     labelled = label_ops.training_frame(label_ops.label_features(features)).select(*STACKED_COLUMNS)
-    store = SnapshotStore.for_source(spark, data_dir)
-    store.write(STACKED_KIND, labelled, F.date_format("snapshot_as_of", "yyyy-MM-dd"))
-    keep = [date_text(d) for d in backfill_dates()]
-    return store.read(STACKED_KIND).filter(F.col("snapshot_date").cast("string").isin(keep)).select(*STACKED_COLUMNS)
+    labelled = own_copy(labelled)
+    SnapshotStore.for_source(spark, data_dir).write(STACKED_KIND, labelled, F.date_format("snapshot_as_of", "yyyy-MM-dd"))
+    return labelled
 
 
 _STACKED = BACKFILL_FEATURE_SNAPSHOTS_SQL.rsplit("\nSELECT * FROM features", 1)[0] + """,

@@ -9,7 +9,7 @@ from ..config import EXPORT_CONFIG, ChurnConfig
 from ..functions.labels import normalize_plan as normalize_plan_col
 from ..functions.labels import standardize_plan as standardize_plan_col
 from ..operators import cleaning as ops
-from ..sources.store import store_root
+from ..sources.store import SnapshotStore
 from ..sources.tables import read_checkins, read_members
 from .common import attendance
 from .sql_common import (
@@ -30,12 +30,14 @@ ROSTER_TABLE = "roster"
 def ingest_attendance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Clean the check-in log and write it as the Parquet attendance table.
 
-    The table is partitioned by check-in month, so snapshot jobs reading it
-    prune whole months by their ``class_ts`` cut.
+    The table is partitioned by check-in month, so readers can
+    skip whole months.
     """
     clean = attendance(spark, data_dir, config)
-    target = f"{store_root(spark)}/{ATTENDANCE_TABLE}"
-    clean.withColumn("checkin_month", F.date_format("class_ts", "yyyy-MM")).write.mode("overwrite").partitionBy(
+    target = f"{SnapshotStore.for_source(spark, data_dir).root}/{ATTENDANCE_TABLE}"
+    months = clean.withColumn("checkin_month", F.date_format("class_ts", "yyyy-MM"))
+    # Brings a month's rows together in files of even size, large months in several.
+    months.hint("rebalance", F.col("checkin_month")).write.mode("overwrite").partitionBy(
         "checkin_month"
     ).parquet(target)
     return spark.read.parquet(target).select(*ops.ATTENDANCE_COLUMNS)
@@ -117,7 +119,7 @@ SELECT member_id, status, first_name, last_name, plan, plan_cancel_date, plan_en
 def ingest_roster(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Clean the roster into one current record per member and write the roster table."""
     roster = ops.current_roster(read_members(spark, data_dir), attendance(spark, data_dir, config))
-    target = f"{store_root(spark)}/{ROSTER_TABLE}"
+    target = f"{SnapshotStore.for_source(spark, data_dir).root}/{ROSTER_TABLE}"
     roster.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*ops.ROSTER_COLUMNS)
 

@@ -59,10 +59,9 @@ def cohort_retention(spark: SparkSession, data_dir: str, config: ChurnConfig = E
     """Cohort retention for the snapshot, written as CSV under its date sorted by both months."""
     snap, sizes, active = _parts(spark, data_dir, config)
     store = SnapshotStore.for_source(spark, data_dir)
-    store.write(COHORT_KIND, ops.cohort_retention(active, sizes), snap.as_of, fmt="csv",
-                sort_by=["cohort_month", "attendance_month"], single_file=True)
-    schema = "cohort_month string, attendance_month string, retained_members bigint, total_members bigint, retention_rate double, snapshot_date string"
-    return store.read_date(COHORT_KIND, snap.as_of, fmt="csv", schema=schema).drop("snapshot_date")
+    return store.publish(
+        COHORT_KIND, ops.cohort_retention(active, sizes), snap.as_of, fmt="csv", sort_by=["cohort_month", "attendance_month"], single_file=True
+    )
 
 
 COHORT_RETENTION_SQL = _COHORT_CTES + "\nSELECT * FROM retention"

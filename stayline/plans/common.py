@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators.cleaning import clean_attendance, current_roster
-from ..operators.features import checkins_as_of, feature_store, member_aggregates, resolve_as_of
+from ..operators.features import EmptyLogError, checkins_as_of, feature_store, latest_possible, member_aggregates, resolve_as_of
 from ..operators.labels import label_features, training_frame
 from ..operators.outreach import latest_scores
+from ..sources.store import path_exists
 from ..sources.tables import read_checkins, read_members, read_table
 
 
 @dataclass
 class Snapshot:
     attendance: DataFrame
-    roster: DataFrame
+    roster: DataFrame | None
     as_of: dt.datetime
     config: ChurnConfig
     aggregates: DataFrame | None = None
+    has_checkins: bool = True
 
     def checkins(self) -> DataFrame:
         return checkins_as_of(self.attendance, self.as_of)
@@ -43,14 +45,25 @@ def attendance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_
     return clean_attendance(read_checkins(spark, data_dir), config)
 
 
-def snapshot(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> Snapshot:
+def snapshot(
+    spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG, requested: dt.date | None = None, with_roster: bool = True
+) -> Snapshot:
     """The clean log, the snapshot instant, one per-member aggregate of the log,
-    and the roster backfilled from that same aggregate."""
+    and the roster backfilled from that same aggregate.
+
+    ``requested`` asks for an earlier snapshot date. The roster is None where
+    ``with_roster`` is false or the folder has no ``members`` table. Without any
+    check-in the snapshot has no rows and stands at the latest possible date.
+    """
     att = attendance(spark, data_dir, config)
-    as_of = resolve_as_of(att, config)
+    try:
+        as_of, has_checkins = resolve_as_of(att, config, requested), True
+    except EmptyLogError:
+        as_of, has_checkins = latest_possible(config, requested), False
     aggregates = member_aggregates(att, as_of, config)
-    roster = current_roster(read_members(spark, data_dir), None, aggregates)
-    return Snapshot(att, roster, as_of, config, aggregates)
+    with_roster = with_roster and path_exists(spark, f"{data_dir}/members.parquet")
+    roster = current_roster(read_members(spark, data_dir), None, aggregates) if with_roster else None
+    return Snapshot(att, roster, as_of, config, aggregates, has_checkins)
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,19 @@ def _report_rejections(spark: SparkSession, data_dir: str, rejected: DataFrame,
 
 
 def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export files that cannot be read, with the columns they lack or that collide."""
-    lines = read_table(spark, data_dir, "export_lines")
-    _, att = ops.conform_attendance_files(lines)
-    _, ros = ops.conform_roster_files(lines)
-    return att.withColumn("export_kind", F.lit("attendance")).unionByName(ros.withColumn("export_kind", F.lit("members")))
+    """Export files that cannot be read: one row per file and reason, with the
+    required columns it lacks (``missing``) or that several headers name (``colliding``)."""
+    found = []
+    for source in ("export_lines", "export_inbox"):
+        lines = read_table(spark, data_dir, source)
+        # A file whose header line is missing has an empty header.
+        headers = lines.groupBy("file_name").agg(F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line"))), F.lit("")).alias("line"))
+        headers = headers.select("file_name", F.lit(1).cast("bigint").alias("line_no"), "line")
+        for conform in (ops.conform_attendance_files, ops.conform_roster_files):
+            found.append(conform(headers)[1].select(F.lit(source).alias("source"), "file_name", F.explode(F.split("problem", "; ")).alias("p")))
+    problems = reduce(DataFrame.unionByName, found)
+    reason, column = F.split("p", " ")[0], F.split("p", " ")[1]
+    return problems.groupBy("source", "file_name", reason.alias("reason")).agg(F.sort_array(F.collect_set(column)).alias("column_names"))
 
 
 def conform_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

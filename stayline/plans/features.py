@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ..functions.times import ts_lit
 from ..operators import cohorts as cohort_ops
 from ..operators import features as ops
 from ..sources.store import SnapshotStore
-from .common import attendance, snapshot
+from .common import Snapshot, attendance, snapshot
 from .sql_common import ASOF_CTE, ATTENDANCE_CTE, FEATURES_CTE, SNAPSHOT_CTES, with_ctes
 
 FEATURES_KIND = "features"
@@ -102,24 +104,31 @@ ENRICH_WITH_ROSTER_SQL = _FEATURES + """
 SELECT member_id, plan_norm, status, plan_cancel_date, plan_end_date, member_since, first_name, last_name FROM features"""
 
 
-def generate_feature_store(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    """Build the feature snapshot, write it (Parquet and CSV) under its date, and
-    write that date's cohort retention table beside it, sorted by both months.
+def store_features(store: SnapshotStore, snap: Snapshot) -> DataFrame:
+    """Write the snapshot's features (Parquet and CSV) and, with a roster, its cohort
+    retention table sorted by both months; return the feature rows."""
+    features = store.publish(FEATURES_KIND, snap.features(), snap.as_of)
+    store.write(FEATURES_KIND, features, snap.as_of, fmt="csv")
+    if snap.roster is not None:
+        retention = cohort_ops.cohort_retention(
+            cohort_ops.cohort_monthly_active(snap.checkins(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
+        )
+        store.write(COHORT_KIND, retention, snap.as_of, fmt="csv", sort_by=["cohort_month", "attendance_month"], single_file=True)
+    return features
 
-    Returns the feature rows read back from the store, so callers continue from
-    the persisted table rather than from the lineage that built it.
-    """
-    snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    features = snap.features()
-    store.write(FEATURES_KIND, features, snap.as_of)
-    stored = store.read_date(FEATURES_KIND, snap.as_of).select(*ops.FEATURE_COLUMNS)
-    store.write(FEATURES_KIND, stored, snap.as_of, fmt="csv")
-    retention = cohort_ops.cohort_retention(
-        cohort_ops.cohort_monthly_active(snap.checkins(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
-    )
-    store.write(COHORT_KIND, retention, snap.as_of, fmt="csv", sort_by=["cohort_month", "attendance_month"], single_file=True)
-    return stored
+
+def generate_feature_store(
+    spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG, as_of: dt.date | None = None
+) -> DataFrame:
+    """Build the feature snapshot and write it under its date, with that date's
+    cohort retention beside it. ``as_of`` asks for an earlier date; the roster is optional."""
+    return store_features(SnapshotStore.for_source(spark, data_dir), snapshot(spark, data_dir, config, as_of))
+
+
+def snapshot_without_roster(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """The feature snapshot of mid-2023 from the check-in log alone, as for a gym without a roster export."""
+    snap = snapshot(spark, data_dir, config, dt.date(2023, 6, 30), with_roster=False)
+    return store_features(SnapshotStore.for_source(spark, f"{data_dir}/checkins.parquet"), snap)
 
 
 GENERATE_FEATURE_STORE_SQL = _FEATURES + "\nSELECT * FROM features"

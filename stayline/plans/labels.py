@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +56,22 @@ def training_rows(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPO
     return snapshot(spark, data_dir, config).training().select(*LABELLED_COLUMNS)
 
 
-def make_training_frame(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    """Label the snapshot, write it as Parquet under its date with a one-row
-    summary (positive rate, label mode), and return the stored rows."""
-    snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    store.write(TRAINING_KIND, snap.training().select(*LABELLED_COLUMNS), snap.as_of)
-    stored = store.read_date(TRAINING_KIND, snap.as_of).select(*LABELLED_COLUMNS)
-    summary = ops.positive_rate(stored).withColumn("label_mode", F.lit(ops.LABEL_MODE_ROSTER))
-    store.write(TRAINING_SUMMARY_KIND, summary, snap.as_of, fmt="json")
-    return stored
+def store_training(store: SnapshotStore, features: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Label feature rows, write them under their date with a one-row summary
+    (positive rate, label mode), and return them."""
+    rows = ops.training_frame(ops.label_features(features, as_of)).select(*LABELLED_COLUMNS)
+    training = store.publish(TRAINING_KIND, rows, as_of)
+    summary = ops.positive_rate(training).withColumn("label_mode", F.lit(ops.LABEL_MODE_ROSTER))
+    store.write(TRAINING_SUMMARY_KIND, summary, as_of, fmt="json")
+    return training
+
+
+def make_training_frame(
+    spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG, as_of: dt.date | None = None
+) -> DataFrame:
+    """Label the snapshot's members, staff left out, and write them under its date."""
+    snap = snapshot(spark, data_dir, config, as_of)
+    return store_training(SnapshotStore.for_source(spark, data_dir), snap.features(), snap.as_of)
 
 
 MAKE_TRAINING_FRAME_SQL = _TRAINING + "\nSELECT * FROM training"

@@ -98,12 +98,7 @@ def model_run_summary(spark: SparkSession, data_dir: str, config: ChurnConfig =
     holdout = split.filter("holdout").join(scores(spark, data_dir), "member_id").select("member_id", "score", "churned")
     record = run_record(training, holdout, config, snap.as_of.strftime("%Y-%m-%d"))
     store = SnapshotStore.for_source(spark, data_dir)
-    store.write(RUN_KIND, record, snap.as_of, fmt="json")
-    schema = (
-        "model_type string, trained_on string, n_samples bigint, positive_rate double, pr_auc double, "
-        "precision_at_top_share double, recall_at_top_share double, snapshot_date string"
-    )
-    return store.read_date(RUN_KIND, snap.as_of, fmt="json", schema=schema).drop("snapshot_date")
+    return store.publish(RUN_KIND, record, snap.as_of, fmt="json")
 
 
 MODEL_RUN_SUMMARY_SQL = _SPLIT + """,

@@ -14,7 +14,7 @@ from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import labels as label_ops
 from ..operators import model as ops
 from ..operators import ranking
-from ..sources.store import SnapshotStore, date_text
+from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy, path_exists
 from . import labels as label_plans
 from .common import snapshot
 from .metrics import RUN_KIND, run_record
@@ -22,11 +22,7 @@ from .metrics import RUN_KIND, run_record
 MODEL_KIND = "model"
 IMPORTANCE_KIND = "feature_importance"
 TUNING_KIND = "model_tuning"
-RUN_SCHEMA = (
-    "model_type string, trained_on string, n_samples bigint, positive_rate double, pr_auc double, "
-    "precision_at_top_share double, recall_at_top_share double, snapshot_date string"
-)
-IMPORTANCE_SCHEMA = "feature string, importance double, importance_std double, snapshot_date string"
+ROWS_PER_TASK = 50_000
 
 
 def _split_rows(training: DataFrame, config: ChurnConfig) -> DataFrame:
@@ -46,22 +42,20 @@ def one_hot_encode(spark: SparkSession, data_dir: str, config: ChurnConfig = EXP
     return out.select("member_id", *[f"{c}_onehot" for c in config.categorical_inputs])
 
 
-def _model_path(store: SnapshotStore, as_of: dt.datetime) -> str:
-    return f"{store.path(MODEL_KIND, 'mllib')}/snapshot_date={date_text(as_of)}"
+def _model_path(store: SnapshotStore, as_of: dt.datetime, tag: str) -> str:
+    return f"{store.path(MODEL_KIND, 'mllib')}/snapshot_date={date_text(as_of)}/{tag}"
 
 
-def train_gradient_boosted_model(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    """Fit the churn model on the labelled snapshot and record the run.
+def _few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in as many partitions as their number needs: boosting runs many short jobs over them."""
+    return own_copy(rows.repartition(max(1, count // ROWS_PER_TASK)))
 
-    Labels are written first (and read back, cutting the lineage the fit would
-    otherwise replay every round). When a class has fewer than two rows no model
-    is fitted and the record's metrics are null. Otherwise the fitted pipeline,
-    the run record (JSON) and per-column importances are written under the
-    snapshot date, replacing an earlier run of that date.
-    """
+
+def _train(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[DataFrame, PipelineModel | None, dt.datetime]:
+    """Fit the snapshot's model and store it with its run record and importances."""
     snap = snapshot(spark, data_dir, config)
     store = SnapshotStore.for_source(spark, data_dir)
-    labelled = label_plans.make_training_frame(spark, data_dir, config)
+    labelled = label_plans.store_training(store, snap.features(), snap.as_of)
     trained_on = date_text(snap.as_of)
     check = label_ops.trainability(labelled).first()
     if not check["trainable"]:
@@ -72,58 +66,58 @@ def train_gradient_boosted_model(spark: SparkSession, data_dir: str, config: Chu
             "positive_rate",
             *[F.lit(None).cast("double").alias(c) for c in ("pr_auc", "precision_at_top_share", "recall_at_top_share")],
         )
-        store.write(RUN_KIND, record, snap.as_of, fmt="json")
-        return store.read_date(RUN_KIND, snap.as_of, fmt="json", schema=RUN_SCHEMA).drop("snapshot_date")
-
-    rows = _split_rows(labelled, config).persist()
-    try:
-        train = rows.filter(~F.col("holdout"))
-        model = ops.churn_pipeline(train, config).fit(train)
-        model.write().overwrite().save(_model_path(store, snap.as_of))
-        holdout = ops.churn_probability(model, rows.filter(F.col("holdout"))).select("member_id", "score", "churned")
-        record = run_record(labelled, holdout, config, trained_on)
-        store.write(RUN_KIND, record, snap.as_of, fmt="json")
-        weights = spark.createDataFrame(
-            [(name, w, 0.0) for name, w in ops.importances(model, config)],
-            "feature string, importance double, importance_std double",
-        )
-        store.write(IMPORTANCE_KIND, weights, snap.as_of, fmt="csv", sort_by=[F.desc("importance"), "feature"], single_file=True)
-    finally:
-        rows.unpersist()
-    return store.read_date(RUN_KIND, snap.as_of, fmt="json", schema=RUN_SCHEMA).drop("snapshot_date")
+        return store.publish(RUN_KIND, record, snap.as_of, fmt="json"), None, snap.as_of
 
+    rows = _few_tasks(_split_rows(labelled, config), check["rows"])
+    train = rows.filter(~F.col("holdout"))
+    model = ops.churn_pipeline(train, config).fit(train)
+    model.write().overwrite().save(_model_path(store, snap.as_of, inputs_tag(spark, data_dir, config)))
+    holdout = ops.churn_probability(model, rows.filter(F.col("holdout"))).select("member_id", "score", "churned")
+    record = store.publish(RUN_KIND, run_record(labelled, own_copy(holdout), config, trained_on), snap.as_of, fmt="json")
+    store.write(IMPORTANCE_KIND, _importance_rows(spark, model, config), snap.as_of, fmt="csv", single_file=True)
+    return record, model, snap.as_of
 
-def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel, dt.datetime]:
-    """The snapshot's saved model, fitting it first when none is stored."""
-    snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    path = _model_path(store, snap.as_of)
-    if not store._exists(path):
-        train_gradient_boosted_model(spark, data_dir, config)
-    return PipelineModel.load(path), snap.as_of
+
+def _importance_rows(spark: SparkSession, model: PipelineModel | None, config: ChurnConfig) -> DataFrame:
+    rows = [(name, weight, 0.0) for name, weight in ops.importances(model, config)] if model else []
+    return spark.createDataFrame(rows, "feature string, importance double, importance_std double").orderBy(F.desc("importance"), "feature")
+
+
+def train_gradient_boosted_model(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """Fit the churn model on the labelled snapshot and record the run.
+
+    When a class has fewer than two rows no model is fitted and the record's
+    metrics are null. Otherwise the fitted pipeline, the run record (JSON) and
+    per-column importances are written under the snapshot date.
+    """
+    return _train(spark, data_dir, config)[0]
+
+
+def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel | None, dt.datetime]:
+    """The model stored for the same inputs and settings, fitting it first when there
+    is none; None where the labels cannot train one."""
+    as_of = snapshot(spark, data_dir, config).as_of
+    path = _model_path(SnapshotStore.for_source(spark, data_dir), as_of, inputs_tag(spark, data_dir, config))
+    if path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/stages"):
+        return PipelineModel.load(path), as_of
+    return _train(spark, data_dir, config)[1:]
 
 
 def score_members(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    """Churn probability for every labelled member from the snapshot's model."""
+    """Churn probability for every labelled member from the snapshot's model; null without one."""
     model, _ = _fitted_model(spark, data_dir, config)
     rows = _split_rows(snapshot(spark, data_dir, config).training(), config)
-    return ops.churn_probability(model, rows).select("member_id", "holdout", "score")
+    scored = ops.churn_probability(model, rows) if model else rows.withColumn("score", F.lit(None).cast("double"))
+    return scored.select("member_id", "holdout", "score")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Per-column importances of the snapshot's model, largest first."""
-    _, as_of = _fitted_model(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    return (
-        store.read_date(IMPORTANCE_KIND, as_of, fmt="csv", schema=IMPORTANCE_SCHEMA)
-        .drop("snapshot_date")
-        .orderBy(F.desc("importance"), F.asc("feature"))
-    )
+    return _importance_rows(spark, _fitted_model(spark, data_dir, config)[0], config)
 
 
 TUNING_GRID = {"maxDepth": (3, 5), "stepSize": (0.1, 0.05)}
 TUNING_FOLDS = 3
-TUNING_ROUNDS = 40
 
 
 def tune_churn_model(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
@@ -138,36 +132,34 @@ def tune_churn_model(spark: SparkSession, data_dir: str, config: ChurnConfig = E
     labelled = label_plans.make_training_frame(spark, data_dir, config)
     folds = labelled.withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(config.seed), F.col("member_id")), F.lit(TUNING_FOLDS)).cast("int")
-    ).persist()
-    try:
-        pipeline = ops.churn_pipeline(folds, config, maxIter=TUNING_ROUNDS)
-        gbt = pipeline.getStages()[-1]
-        grid = ParamGridBuilder()
-        for name, values in TUNING_GRID.items():
-            grid = grid.addGrid(gbt.getParam(name), list(values))
-        maps = grid.build()
-        cv = CrossValidator(
-            estimator=pipeline,
-            estimatorParamMaps=maps,
-            evaluator=ops.AveragePrecisionEvaluator(),
-            foldCol="fold",
-            seed=config.seed,
-            parallelism=2,
+    )
+    folds = _few_tasks(folds, folds.count())
+    pipeline = ops.churn_pipeline(folds, config)
+    gbt = pipeline.getStages()[-1]
+    grid = ParamGridBuilder()
+    for name, values in TUNING_GRID.items():
+        grid = grid.addGrid(gbt.getParam(name), list(values))
+    maps = grid.build()
+    cv = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=maps,
+        evaluator=ops.AveragePrecisionEvaluator(),
+        foldCol="fold",
+        seed=config.seed,
+        parallelism=4,
+    )
+    cv_model = cv.fit(folds)
+    best = max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])
+    rows = [
+        (
+            int(m[gbt.getParam("maxDepth")]),
+            float(m[gbt.getParam("stepSize")]),
+            config.gbt_rounds,
+            float(cv_model.avgMetrics[i]),
+            i == best,
         )
-        cv_model = cv.fit(folds)
-        best = max(range(len(maps)), key=lambda i: cv_model.avgMetrics[i])
-        rows = [
-            (
-                int(m[gbt.getParam("maxDepth")]),
-                float(m[gbt.getParam("stepSize")]),
-                TUNING_ROUNDS,
-                float(cv_model.avgMetrics[i]),
-                i == best,
-            )
-            for i, m in enumerate(maps)
-        ]
-    finally:
-        folds.unpersist()
+        for i, m in enumerate(maps)
+    ]
     schema = T.StructType(
         [
             T.StructField("max_depth", T.IntegerType()),
@@ -178,7 +170,4 @@ def tune_churn_model(spark: SparkSession, data_dir: str, config: ChurnConfig = E
         ]
     )
     result = spark.createDataFrame(rows, schema)
-    store = SnapshotStore.for_source(spark, data_dir)
-    store.write(TUNING_KIND, result, snap.as_of, fmt="json")
-    ddl = "max_depth int, step_size double, rounds int, cv_average_precision double, best boolean, snapshot_date string"
-    return store.read_date(TUNING_KIND, snap.as_of, fmt="json", schema=ddl).drop("snapshot_date")
+    return SnapshotStore.for_source(spark, data_dir).publish(TUNING_KIND, result, snap.as_of, fmt="json")

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import outreach as ops
-from ..sources.store import SnapshotStore
+from ..sources.store import SnapshotStore, own_copy
 from .common import scores, snapshot
 from .sql_common import SCORES_CTE, SNAPSHOT_CTES, with_ctes
 
 OUTREACH_KIND = "outreach"
-OUTREACH_SCHEMA = (
-    "member_id string, member_name string, plan_norm string, tenure_bucket string, "
-    "days_since_last_checkin bigint, attend_recent_28 bigint, risk_score string, risk_tier string, snapshot_date string"
-)
 
 _ELIGIBLE = with_ctes(*SNAPSHOT_CTES, SCORES_CTE, """
 eligible AS (
@@ -49,15 +47,19 @@ def outreach_top_k(spark: SparkSession, data_dir: str, config: ChurnConfig = EXP
 OUTREACH_TOP_K_SQL = _ELIGIBLE + "\nSELECT member_id, score, rank FROM top"
 
 
+def store_shortlist(store: SnapshotStore, features: DataFrame, scores: DataFrame, as_of: dt.datetime, config: ChurnConfig) -> DataFrame:
+    """Pick and format the shortlist from feature rows, and export it as one CSV in rank order."""
+    eligible = ops.outreach_eligible(features, scores, config)
+    listed = own_copy(ops.shortlist(ops.top_k(eligible, config.outreach_max_members)))
+    # The shortlist has at most k rows: one file.
+    store.write(OUTREACH_KIND, listed.orderBy("rank").drop("rank"), as_of, fmt="csv", single_file=True)
+    return listed.select(*ops.SHORTLIST_COLUMNS)
+
+
 def publish_outreach(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Format the shortlist and export it as one CSV with header under the snapshot date."""
     snap = snapshot(spark, data_dir, config)
-    eligible = ops.outreach_eligible(snap.features(), scores(spark, data_dir), config)
-    listed = ops.shortlist(ops.top_k(eligible, config.outreach_max_members))
-    store = SnapshotStore.for_source(spark, data_dir)
-    # The shortlist has at most k rows; one file, in rank order.
-    store.write(OUTREACH_KIND, listed.orderBy("rank").drop("rank"), snap.as_of, fmt="csv", single_file=True)
-    return store.read_date(OUTREACH_KIND, snap.as_of, fmt="csv", schema=OUTREACH_SCHEMA).select(*ops.SHORTLIST_COLUMNS)
+    return store_shortlist(SnapshotStore.for_source(spark, data_dir), snap.features(), scores(spark, data_dir), snap.as_of, config)
 
 
 PUBLISH_OUTREACH_SQL = _ELIGIBLE + r"""

@@ -15,9 +15,10 @@ from ..sources.tables import read_table
 from . import features as feature_plans
 from . import labels as label_plans
 from . import outreach as outreach_plans
-from .common import snapshot
+from .common import scores, snapshot
 from .sql_common import SNAPSHOT_CTES, TRAINING_CTE, with_ctes
 
+COHORT_SCHEMA = "cohort_month string, attendance_month string, retained_members bigint, total_members bigint, retention_rate double"
 DASHBOARD_KINDS = ("tenure_distribution", "plan_mix", "shortlist_view", "top_drivers", "cohort_matrix")
 
 
@@ -80,7 +81,7 @@ FROM ({outreach_plans.PUBLISH_OUTREACH_SQL})"""
 def snapshot_kpis(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     snap = snapshot(spark, data_dir, config)
     run = scan_model_metadata(spark, data_dir)
-    return ops.snapshot_kpis(snap.training(), run, date_text(snap.as_of))
+    return ops.snapshot_kpis(snap.training(), run, date_text(snap.as_of) if snap.has_checkins else None)
 
 
 SNAPSHOT_KPIS_SQL = with_ctes(*SNAPSHOT_CTES, TRAINING_CTE) + f"""
@@ -93,43 +94,29 @@ SELECT '2024-09-28' AS snapshot_date, (SELECT avg(churned) FROM training) AS pos
 def refresh_dashboard(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Refresh the dashboard tables for the newest snapshot.
 
-    Builds the snapshot's feature, labelled and outreach outputs when the store
-    lacks them, loads the newest feature and labelled snapshots by date, writes
-    tenure_distribution, plan_mix, shortlist_view, top_drivers and cohort_matrix
-    under that date, and returns the headline KPI row.
+    Builds the features once and derives the labelled rows and the shortlist from
+    them, writes tenure_distribution, plan_mix, shortlist_view, top_drivers and
+    cohort_matrix under the same date, and returns the headline KPI row.
     """
     snap = snapshot(spark, data_dir, config)
     store = SnapshotStore.for_source(spark, data_dir)
-    if not store.has_date(feature_plans.FEATURES_KIND, snap.as_of):
-        feature_plans.generate_feature_store(spark, data_dir, config)
-    if not store.has_date(label_plans.TRAINING_KIND, snap.as_of):
-        label_plans.make_training_frame(spark, data_dir, config)
-    if not store.has_date(outreach_plans.OUTREACH_KIND, snap.as_of, fmt="csv"):
-        outreach_plans.publish_outreach(spark, data_dir, config)
-
-    features = store.read_latest(feature_plans.FEATURES_KIND)
-    labelled = store.read_latest(label_plans.TRAINING_KIND)
-    newest = labelled.select("snapshot_date").limit(1).collect()
-    if not newest:
-        newest = features.select("snapshot_date").limit(1).collect()
-    snapshot_date = str(newest[0][0]) if newest else None
-    anchor = dt.date.fromisoformat(snapshot_date) if snapshot_date else snap.as_of.date()
-
-    shortlist = store.read_date(outreach_plans.OUTREACH_KIND, anchor, fmt="csv", schema=outreach_plans.OUTREACH_SCHEMA)
-    importances = snapshot_or_latest(read_table(spark, data_dir, "importance_snapshots"), anchor)
-    matrix = cohort_ops.cohort_matrix(
-        cohort_ops.cohort_retention(cohort_ops.cohort_monthly_active(snap.checkins(), snap.roster), cohort_ops.cohort_sizes(snap.roster))
-    )
+    features = feature_plans.store_features(store, snap)
+    labelled = label_plans.store_training(store, features, snap.as_of)
+    shortlist = outreach_plans.store_shortlist(store, features, scores(spark, data_dir), snap.as_of, config)
     tables = {
         "tenure_distribution": ops.value_counts(features, "tenure_bucket"),
         "plan_mix": ops.value_counts(features, "plan_norm"),
-        "shortlist_view": ops.shortlist_view(shortlist.drop("snapshot_date")),
-        "top_drivers": ops.top_drivers(importances),
-        "cohort_matrix": matrix,
+        "shortlist_view": ops.shortlist_view(shortlist),
+        "top_drivers": ops.top_drivers(snapshot_or_latest(read_table(spark, data_dir, "importance_snapshots"), snap.as_of.date())),
     }
+    if snap.roster is not None:
+        retention = store.read_date(
+            feature_plans.COHORT_KIND, snap.as_of, fmt="csv", schema=COHORT_SCHEMA + ", snapshot_date string"
+        ).drop("snapshot_date")
+        tables["cohort_matrix"] = cohort_ops.cohort_matrix(retention)
     for kind, table in tables.items():
-        store.write(kind, table, anchor)
-    return ops.snapshot_kpis(labelled, scan_model_metadata(spark, data_dir), snapshot_date)
+        store.write(kind, table, snap.as_of)
+    return ops.snapshot_kpis(labelled, scan_model_metadata(spark, data_dir), date_text(snap.as_of) if snap.has_checkins else None)
 
 
 REFRESH_DASHBOARD_SQL = SNAPSHOT_KPIS_SQL

@@ -40,6 +40,34 @@ def date_text(value: dt.date | dt.datetime) -> str:
     return value.strftime("%Y-%m-%d")
 
 
+def own_copy(df: DataFrame) -> DataFrame:
+    """``df`` read back from a reliable checkpoint: a copy that no other job replaces."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
+def inputs_tag(spark: SparkSession, data_dir: str, settings: object, tables: tuple[str, ...] = ("checkins", "members")) -> str:
+    """A short hash of the input tables' size and time of change and of the settings.
+
+    Stored outputs are reused only under the tag they were built with.
+    """
+    state = [repr(settings)]
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            state.append(f"{table} {summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("\n".join(state).encode("utf-8")).hexdigest()[:12]
+
+
 class SnapshotStore:
     """Tables of snapshot outputs, one folder per kind and format."""
 
@@ -76,28 +104,35 @@ class SnapshotStore:
         ``snapshot_date`` stamps a constant date; leave it out when ``df`` already
         carries a ``snapshot_date`` column (several dates in one job).
         """
-        if snapshot_date is not None:
-            value = snapshot_date if isinstance(snapshot_date, Column) else F.lit(date_text(snapshot_date))
-            df = df.withColumn("snapshot_date", value.cast("string"))
+        one_date = snapshot_date is not None and not isinstance(snapshot_date, Column)
+        if isinstance(snapshot_date, Column):
+            df = df.withColumn("snapshot_date", snapshot_date.cast("string"))
         if single_file:
             # Only for outputs of bounded size (a shortlist, a month-by-month table).
             df = (df.orderBy(*sort_by) if sort_by else df).coalesce(1)
         elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        writer = (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-        )
         target = self.path(kind, fmt)
+        if one_date:
+            # Written as the date's own folder, so that a result without rows replaces earlier ones too.
+            writer = df.write.mode("overwrite")
+            target = f"{target}/snapshot_date={date_text(snapshot_date)}"
+        else:
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
         if fmt == "csv":
-            writer.option("header", "true").option("escape", '"').csv(target)
+            writer.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(target)
         elif fmt == "json":
             writer.json(target)
         else:
             writer.parquet(target)
         return target
 
+    def publish(self, kind: str, df: DataFrame, snapshot_date: dt.date | dt.datetime, **options) -> DataFrame:
+        """Write ``df`` under its date and return the job's own copy of the rows."""
+        copy = own_copy(df)
+        self.write(kind, copy, snapshot_date, **options)
+        return copy
+
     def read(self, kind: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
         reader = self.spark.read
         if fmt == "csv":
@@ -123,7 +158,4 @@ class SnapshotStore:
         return self._exists(self.path(kind, fmt))
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        return path_exists(self.spark, path)

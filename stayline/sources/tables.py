@@ -91,6 +91,7 @@ SCHEMAS = {
     "checkins": CHECKINS_SCHEMA,
     "members": MEMBERS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
+    "export_inbox": EXPORT_LINES_SCHEMA,
     "risk_scores": RISK_SCORES_SCHEMA,
     "importance_snapshots": IMPORTANCE_SCHEMA,
     "run_metadata": RUN_METADATA_SCHEMA,

@@ -30,11 +30,14 @@ ON_TIME_DAYS = 7
 
 
 def checkin_stream(spark: SparkSession, source_dir: str, pattern: str = "checkins*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Check-in files landing in ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(CHECKINS_SCHEMA).option("pathGlobFilter", pattern)
+    """Check-in files landing in ``source_dir`` as a stream, with the declared schema.
+
+    What matches ``pattern`` may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(CHECKINS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{pattern}")
 
 
 def clean_stream(stream: DataFrame, config: ChurnConfig) -> DataFrame:
