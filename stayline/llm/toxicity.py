@@ -24,7 +24,7 @@ TRAINING_DOCUMENTS = 12_000
 EPOCHS = 4
 # Slots in fewer documents of the sample are not learned: they would only recall single texts.
 LEAST_DOCUMENTS = 10
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 8.0, 0.0
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
