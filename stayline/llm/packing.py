@@ -31,7 +31,7 @@ from .byte_bpe import byte_letters
 WINDOW = 2048
 END_ID = 1
 GROUP_PIECES = 1024
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 # Ends a word of letters, which cannot hold it.
 MARK = "\x01"
 # A full stop or comma that ends a word: a token border, so the word can be looked up without it.

@@ -20,7 +20,7 @@ from .word_arrays import MARKS, PLACES, mix, word_hashes
 SLOTS = 1 << 20
 # Letters by which inflected forms of a word are recognized.
 STEM_BYTES = 5
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 EPOCHS = 4
 # Slots in fewer documents of the sample are not learned: they would only recall single texts.
 LEAST_DOCUMENTS = 10
@@ -80,15 +80,19 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(own, pa.list_(pa.int32()))], names=["id", "toxic", "slots"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for b in batches for row in zip(b.column(1).to_numpy(zero_copy_only=False), b.column(0).to_pylist())]
-        documents = np.zeros(SLOTS, np.int64)
-        for own, _ in rows:
-            documents[own] += 1
-        rows = [(np.r_[0, own[documents[own] >= LEAST_DOCUMENTS]], label) for own, label in rows]
+        # All slots lie in one array: much smaller than an array for each document.
+        parts = [(b.column(0).to_pylist(), b.column(1)) for b in batches]
+        marks = [label for own, _ in parts for label in own]
+        slots = np.concatenate([column.flatten().to_numpy() for _, column in parts] or [np.zeros(0, np.int32)])
+        lengths = np.concatenate([np.diff(column.offsets.to_numpy()) for _, column in parts] or [np.zeros(0, np.int32)])
+        del parts
+        known = np.bincount(slots, minlength=SLOTS)[slots] >= LEAST_DOCUMENTS
+        ends = np.r_[0, np.cumsum(known)][np.r_[0, np.cumsum(lengths)]]
+        slots = slots[known]
         model = Ftrl()
         for _ in range(EPOCHS):
-            for own, label in rows:
-                model.learn(own, label)
+            for start, end, label in zip(ends[:-1], ends[1:], marks):
+                model.learn(np.r_[0, slots[start:end]], label)
         weights = model.weights()
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], names=["slot", "weight"])
