@@ -91,13 +91,16 @@ def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
     """Classes under the rarest of their signature values that others share.
 
     With s shared values, a class can agree with another in ``matches``
-    coordinates only if both have one of its s - ``matches`` + 1 rarest.
+    coordinates only if both have one of its s - ``matches`` + 1 rarest. ``weight``
+    tells how widely the class's values are shared: most for the text that a
+    group of near copies was made from.
     """
     values = classes.select("doc", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     ranked = values.join(shared, "value").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
     prefix = F.slice("values", 1, F.size("values") - matches + 1)
-    return ranked.filter(F.size("values") >= matches).select("doc", F.explode(prefix).alias("p")).select("doc", "p.value")
+    weight = F.aggregate("values", F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    return ranked.filter(F.size("values") >= matches).select("doc", weight.alias("weight"), F.explode(prefix).alias("p")).select("doc", "weight", "p.value")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -116,7 +119,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, percent: int, matches: i
     """Component of every class that is linked with another; None without any link.
 
     Round r compares each member of a posting list with 4^r leaders that no
-    round has compared yet. Members of a leader's component need no comparison,
+    round has compared yet, the most widely shared first. Members of a leader's component need no comparison,
     and lists with one component are done.
     """
     postings = cut_lineage(prefix_postings(classes, matches))
@@ -127,11 +130,11 @@ def linked_classes(docs: DataFrame, classes: DataFrame, percent: int, matches: i
         members = postings.withColumn("component", F.col("doc"))
         if labels is not None:
             found = labels.select(F.col("node").alias("doc"), F.col("component").alias("found"))
-            members = postings.join(found, "doc", "left").select("doc", "value", F.coalesce("found", "doc").alias("component"))
+            members = postings.join(found, "doc", "left").select("doc", "weight", "value", F.coalesce("found", "doc").alias("component"))
         order = F.xxhash64("doc", F.lit(leaders))
         lists = (
             members.groupBy("value", F.pmod(order, F.lit(leaders)).alias("part"))
-            .agg(F.min(F.struct(order.alias("order"), "doc", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .agg(F.min(F.struct((-F.col("weight")).alias("weight"), order.alias("order"), "doc", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
             .groupBy("value")
             .agg(F.collect_list(F.struct("leader.doc", "leader.component")).alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
             .filter("low != high")
@@ -149,7 +152,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, percent: int, matches: i
             links = new if links is None else links.union(new)
             labels = connected_components(links)
         compared = F.exists("leaders", lambda x: x["doc"] == F.col("doc"))
-        postings = members.filter(~compared).select("doc", "value")
+        postings = members.filter(~compared).select("doc", "weight", "value")
         leaders *= 4
     return labels
 
