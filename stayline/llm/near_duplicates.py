@@ -3,10 +3,11 @@
 Documents with equal shingle sets form one class. A class is posted under
 coordinate-value pairs of its signature: a pair of classes that agrees in at
 least ``MATCHES`` of the ``COORDINATES`` must share one of the rarest few values
-of each, so only this prefix is posted. Within a posting list, classes are
-compared with leaders; lists whose classes are already connected are skipped, so
-a large group of near copies is never expanded into pairs. Pairs that collide in
-enough coordinates are confirmed on their full shingle sets.
+of each, so only this prefix is posted. Classes that posting lists connect form a
+family. Within a family, collisions are counted in blocks of bounded size, pairs
+that are already connected are skipped, and pairs that collide in enough
+coordinates are confirmed on their full shingle sets. A block returns at most one
+link per class, so a large group of near copies is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ SHINGLE_WORDS = 5
 # At a similarity of 0.85, fewer than 40 of 64 coordinates agree about once in 100,000 pairs.
 COORDINATES = 64
 MATCHES = 40
-_random = np.random.default_rng(3)
-FACTORS = _random.integers(0, 1 << 32, COORDINATES, np.uint64).astype(np.uint32) | np.uint32(1)
-SHIFTS = _random.integers(0, 1 << 32, COORDINATES, np.uint64).astype(np.uint32)
+FACTORS = np.random.default_rng(3).integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
+# The lowest bits of a signature value name its coordinate.
+COORDINATE_BITS = np.uint64(COORDINATES - 1)
+# A family is compared in blocks of about so many classes and shingles at most.
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 1 << 20
 
 
 def _distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,12 +42,17 @@ def _distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.r_[0, np.cumsum([len(s) for s in sets])].astype(np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """Set size, a 128-bit key of the shingle set and the MinHash signature of every text.
+def _signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The least value of every coordinate's hash over each set, with the coordinate's number in the lowest bits."""
+    signatures = np.zeros((len(starts), COORDINATES), np.uint64)
+    if len(starts):
+        for i, factor in enumerate(FACTORS):
+            signatures[:, i] = np.minimum.reduceat(values * factor, starts) & ~COORDINATE_BITS | np.uint64(i)
+    return signatures.view(np.int64)
 
-    A signature value carries its coordinate in the upper half, so equal values
-    mean agreement in the same coordinate.
-    """
+
+def sketches(docs: DataFrame) -> DataFrame:
+    """Set size, a 128-bit key of the shingle set and the MinHash signature of every text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,14 +60,10 @@ def sketches(docs: DataFrame) -> DataFrame:
                 values, offsets = _distinct(batch.column(1).slice(start, end - start))
                 sizes = np.diff(offsets)
                 full = np.flatnonzero(sizes)
-                signature = np.zeros((len(full), COORDINATES), np.int64)
                 keys = np.zeros((2, len(sizes)), np.uint64)
                 if len(full):
-                    starts, halves = offsets[:-1][full], (values >> np.uint64(32)).astype(np.uint32)
-                    for i in range(COORDINATES):
-                        signature[:, i] = np.minimum.reduceat(halves * FACTORS[i] + SHIFTS[i], starts).astype(np.int64) + (i << 32)
-                    keys[0, full] = np.add.reduceat(values, starts)
-                    keys[1, full] = np.add.reduceat(mix(values + np.uint64(1)), starts)
+                    keys[0, full] = np.add.reduceat(values, offsets[:-1][full])
+                    keys[1, full] = np.add.reduceat(mix(values + np.uint64(1)), offsets[:-1][full])
                 ends = np.r_[0, np.cumsum(np.where(sizes > 0, COORDINATES, 0))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -66,7 +71,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                         pa.array(sizes, pa.int64()),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(signature.ravel())),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(_signatures(values, offsets[:-1][full]).ravel())),
                     ],
                     names=["doc_id", "n_shingles", "key_a", "key_b", "signature"],
                 )
@@ -74,87 +79,93 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The full shingle set of every text."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in steps(batch.column(1)):
-                values, offsets = _distinct(batch.column(1).slice(start, end - start))
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), lists], names=["doc", "shingles"])
-
-    return docs.mapInArrow(sets, "doc long, shingles array<long>")
-
-
 def prefix_postings(classes: DataFrame, matches: int) -> DataFrame:
     """Classes under the rarest of their signature values that others share.
 
     With s shared values, a class can agree with another in ``matches``
-    coordinates only if both have one of its s - ``matches`` + 1 rarest. ``weight``
-    tells how widely the class's values are shared: most for the text that a
-    group of near copies was made from.
+    coordinates only if both have one of its s - ``matches`` + 1 rarest.
     """
     values = classes.select("doc", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     ranked = values.join(shared, "value").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
     prefix = F.slice("values", 1, F.size("values") - matches + 1)
-    weight = F.aggregate("values", F.lit(0).cast("long"), lambda total, x: total + x["n"])
-    return ranked.filter(F.size("values") >= matches).select("doc", weight.alias("weight"), F.explode(prefix).alias("p")).select("doc", "weight", "p.value")
+    return ranked.filter(F.size("values") >= matches).select("doc", F.explode(prefix).alias("p")).select("doc", "p.value")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
-    """The pairs that agree in enough coordinates and are similar enough on their full sets."""
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("doc").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = pairs.filter(F.size(F.array_intersect("signature_a", "signature_b")) >= matches).select("a", "b")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    pairs = pairs.select("a", "b", both.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-    return pairs.filter(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
+def families(classes: DataFrame, matches: int) -> DataFrame:
+    """Classes that posting lists connect: ``doc``, ``family``, its number of ``blocks`` and the class's ``block``."""
+    postings = cut_lineage(prefix_postings(classes, matches))
+    first = postings.groupBy("value").agg(F.min("doc").alias("first"))
+    joined = connected_components(postings.join(first, "value").select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    members = joined.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(classes.select("doc", "n_shingles"), "doc")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    members = members.join(members.groupBy("family").agg(blocks.alias("blocks")), "family")
+    return members.select("doc", "family", "blocks", F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("block")).distinct()
 
 
-def linked_classes(docs: DataFrame, classes: DataFrame, percent: int, matches: int) -> DataFrame | None:
-    """Component of every class that is linked with another; None without any link.
+def family_sets(docs: DataFrame) -> DataFrame:
+    """The full shingle set of every text, beside its place in a family."""
 
-    Round r compares each member of a posting list with 4^r leaders that no
-    round has compared yet, the most widely shared first. Members of a leader's component need no comparison,
-    and lists with one component are done.
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in steps(batch.column(1)):
+                rows = batch.slice(start, end - start)
+                values, offsets = _distinct(rows.column(1))
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column(0), *rows.columns[2:], lists], names=["doc", "family", "blocks", "block", "shingles"])
+
+    return docs.select("doc_id", "text", "family", "blocks", "block").mapInArrow(sets, "doc long, family long, blocks int, block int, shingles array<long>")
+
+
+def block_links(docs: np.ndarray, blocks: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int, matches: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of one block, or of two blocks with each other.
+
+    Each set counts its collisions with all later ones at once; only those that
+    collide often enough and aren't connected with it yet are compared in full.
     """
-    postings = cut_lineage(prefix_postings(classes, matches))
-    sets = cut_lineage(shingle_sets(docs.join(postings.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")))
-    links, labels = None, None
-    leaders = 1
-    while not postings.isEmpty():
-        members = postings.withColumn("component", F.col("doc"))
-        if labels is not None:
-            found = labels.select(F.col("node").alias("doc"), F.col("component").alias("found"))
-            members = postings.join(found, "doc", "left").select("doc", "weight", "value", F.coalesce("found", "doc").alias("component"))
-        order = F.xxhash64("doc", F.lit(leaders))
-        lists = (
-            members.groupBy("value", F.pmod(order, F.lit(leaders)).alias("part"))
-            .agg(F.min(F.struct((-F.col("weight")).alias("weight"), order.alias("order"), "doc", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .groupBy("value")
-            .agg(F.collect_list(F.struct("leader.doc", "leader.component")).alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
-            .filter("low != high")
-            .select("value", "leaders")
-        )
-        members = cut_lineage(members.join(lists, "value"))
-        others = F.filter("leaders", lambda x: x["component"] != F.col("component"))
-        pairs = (
-            members.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set(others))).alias("others"))
-            .select("doc", F.explode("others.doc").alias("other"))
-            .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-        )
-        new = cut_lineage(confirmed(pairs, classes, sets, matches, percent))
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            labels = connected_components(links)
-        compared = F.exists("leaders", lambda x: x["doc"] == F.col("doc"))
-        postings = members.filter(~compared).select("doc", "weight", "value")
-        leaders *= 4
-    return labels
+    sizes, signatures = np.diff(offsets), _signatures(values, offsets[:-1])
+    names = np.unique(values, return_inverse=True)[1]
+    marked = np.zeros(len(values), bool)
+    component, links = np.arange(len(docs)), []
+    across = blocks.min() != blocks.max()
+    for i in range(len(docs) - 1):
+        later = slice(i + 1, None)
+        open_ = component[later] != component[i]
+        open_ &= 100 * np.minimum(sizes[i], sizes[later]) >= percent * np.maximum(sizes[i], sizes[later])
+        if across:
+            open_ &= blocks[later] != blocks[i]
+        others = np.flatnonzero(open_) + i + 1
+        others = others[(signatures[others] == signatures[i]).sum(axis=1) >= matches]
+        if not len(others):
+            continue
+        own = names[offsets[i] : offsets[i + 1]]
+        marked[own] = True
+        starts = np.r_[0, np.cumsum(sizes[others])[:-1]]
+        both = np.add.reduceat(marked[np.concatenate([names[offsets[k] : offsets[k + 1]] for k in others])].astype(np.int64), starts)
+        marked[own] = False
+        for k in others[100 * both >= percent * (sizes[i] + sizes[others] - both)]:
+            if component[k] != component[i]:
+                component[component == component[k]] = component[i]
+                links.append((int(docs[i]), int(docs[k])))
+    return links
+
+
+def confirmed_links(docs: DataFrame, members: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Links between similar classes, enough to connect each group; every pair of a family's blocks is one task's work."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sets = rows["shingles"].combine_chunks()
+        sets = pa.concat_arrays(sets.chunks) if isinstance(sets, pa.ChunkedArray) else sets
+        offsets = np.r_[0, np.cumsum(sets.value_lengths().to_numpy())].astype(np.int64)
+        values = sets.flatten().to_numpy().view(np.uint64)
+        links = block_links(rows["doc"].to_numpy(), rows["block"].to_numpy(), values, offsets, percent, matches)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    sets = family_sets(docs.join(members.withColumnRenamed("doc", "doc_id"), "doc_id")).filter("size(shingles) > 0")
+    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return met.select("doc", "block", "shingles", "family", "low", "high").groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, matches: int = MATCHES) -> DataFrame:
@@ -172,16 +183,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, matches: int = MATCHES)
     rows = cut_lineage(sketches(docs))
     with_words = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = cut_lineage(
-        with_words.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-        .select("key_a", "key_b", F.col("first.doc_id").alias("doc"), "first.signature")
+        with_words.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
+        .select("key_a", "key_b", F.col("first.doc_id").alias("doc"), "first.n_shingles", "first.signature")
     )
-    labels = linked_classes(docs, classes.select("doc", "signature"), percent, matches)
-    groups = classes.select("key_a", "key_b", "doc")
-    if labels is not None:
-        groups = groups.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
-        groups = groups.select("key_a", "key_b", F.coalesce("component", "doc").alias("component"))
-    else:
-        groups = groups.withColumnRenamed("doc", "component")
+    labels = connected_components(cut_lineage(confirmed_links(docs, cut_lineage(families(classes, matches)), percent, matches)))
+    groups = classes.select("key_a", "key_b", "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+    groups = groups.select("key_a", "key_b", F.coalesce("component", "doc").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (
         rows.select("doc_id", "n_shingles", "key_a", "key_b").join(groups, ["key_a", "key_b"], "left")

@@ -109,7 +109,9 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.keep_one_per_group(docs).count() == sum(parent[i] == i for i in sets)
 
 
-def test_a_chain_of_copies_is_one_group(spark):
+@pytest.mark.parametrize("block", [512, 7])
+def test_a_chain_of_copies_is_one_group(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", block)
     texts = [" ".join(f"w{j if j >= 2 * i else f'{j}x'}" for j in range(200)) for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
