@@ -110,12 +110,13 @@ def one_word_apart(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (same_start + same_end >= F.greatest(F.size(a), F.size(b)) - 1)
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Hashes of distinct lines that an earlier line equals but for one word."""
-    halves = distinct.filter("size(halves) > 0").select("hash", "first", F.explode("halves").alias("half"))
+def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """First places of the distinct lines that an earlier line equals but for one word."""
+    distinct = lines.filter("size(halves) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m"))
+    halves = distinct.select(F.col("m.doc_id").alias("doc_id"), F.col("m.line").alias("line"), F.explode("m.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(shared, "half", "left_semi").select("hash", "first").distinct()
-    by_doc = chosen.groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
+    chosen = halves.join(shared, "half", "left_semi")
+    by_doc = chosen.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     posted = cut_lineage(line_variants(docs.join(by_doc, "doc_id").select("doc_id", "text", "lines")))
     posted = posted.select(F.struct("doc_id", "line").alias("place"), "keys", "words")
     keys = posted.select("place", F.explode("keys").alias("key"))
@@ -123,8 +124,7 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = keys.join(earliest, "key").filter("earlier < place").select("place", "earlier").distinct()
     words = posted.select("place", "words")
     pairs = pairs.join(words, "place").join(words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    near = pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select(F.col("place").alias("first")).distinct()
-    return distinct.select("hash", "first").join(near, "first", "left_semi").select("hash")
+    return pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select(F.col("place").alias("first")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -140,9 +140,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = cut_lineage(line_table(docs))
-    distinct = cut_lineage(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m")).select("hash", F.struct("m.doc_id", "m.line").alias("first"), "m.halves"))
-    near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
-    verdict = distinct.select("hash", "first").join(near, "hash", "left")
+    near = near_repeats(docs, lines).withColumn("near", F.lit(True))
+    verdict = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(near, "first", "left")
     gone = lines.select("doc_id", "line", "hash").join(verdict, "hash").filter("near OR first != struct(doc_id, line)")
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeats"))
 
