@@ -1,9 +1,9 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
 Documents with equal shingle sets form one class. A class is posted under
-coordinate-value pairs of its signature: a pair of classes that agrees in at
-least ``MATCHES`` of the ``COORDINATES`` must share one of the rarest few values
-of each, so only this prefix is posted. Classes that posting lists connect form a
+coordinate-value pairs of its signature: a pair of classes that agrees in a least
+number of the ``COORDINATES`` must share one of the rarest few values of each, so
+only this prefix is posted. Classes that posting lists connect form a
 family. Within a family, collisions are counted in blocks of bounded size, pairs
 that are already connected are skipped, and pairs that collide in enough
 coordinates are confirmed on their full shingle sets. A block returns at most one
@@ -13,6 +13,7 @@ link per class, so a large group of near copies is never expanded into pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from .components import connected_components
 from .word_arrays import mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-# At a similarity of 0.85, fewer than 40 of 64 coordinates agree about once in 100,000 pairs.
 COORDINATES = 64
-MATCHES = 40
+# Share of the pairs just at the asked similarity that may agree in too few coordinates to be compared.
+MISSED = 5e-6
 FACTORS = np.random.default_rng(3).integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 # The lowest bits of a signature value name its coordinate.
 COORDINATE_BITS = np.uint64(COORDINATES - 1)
@@ -35,6 +36,17 @@ BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 1 << 20
 
 
+def least_matches(similarity: float, coordinates: int = COORDINATES) -> int:
+    """In how many coordinates two sets of this similarity agree, but for a share of ``MISSED``."""
+    missed, matches = 0.0, 0
+    while matches < coordinates:
+        missed += comb(coordinates, matches) * similarity**matches * (1 - similarity) ** (coordinates - matches)
+        if missed > MISSED:
+            break
+        matches += 1
+    return max(matches, 1)
+
+
 def _distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, and each text's offsets."""
     values, offsets = shingle_hashes(*word_hashes(*text_buffer(column)), SHINGLE_WORDS)
@@ -168,7 +180,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, percent: int, matches:
     return met.select("doc", "block", "shingles", "family", "low", "high").groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, matches: int = MATCHES) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The near-duplicate group of every document.
 
     Documents are linked when their sets of five-word shingles have a Jaccard
@@ -179,6 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, matches: int = MATCHES)
     rows with a null id are left as they are; rows that repeat an id share its
     group. Only ``doc_id`` and ``text`` are read.
     """
+    matches = least_matches(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = cut_lineage(sketches(docs))
     with_words = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -197,7 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, matches: int = MATCHES)
     )
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("__dropped")).distinct()
+def keep_one_per_group(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps at this similarity, with all their columns."""
+    dropped = near_duplicates(docs, percent).filter("NOT kept").select(F.col("doc_id").alias("__dropped")).distinct()
     return docs.join(dropped, docs["doc_id"] == F.col("__dropped"), "left_anti")

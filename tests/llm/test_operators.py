@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_rows import data_dir
 from stayline.llm import byte_bpe, fingerprints, language_id, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, token_counts, toxicity
 from stayline.llm.batches import tokenizer_file
@@ -109,6 +110,15 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_duplicates.keep_one_per_group(docs).count() == sum(parent[i] == i for i in sets)
 
 
+def test_one_of_two_copies_stays_from_a_similarity_of_080(spark):
+    assert [near_duplicates.least_matches(x) for x in (0.85, 0.8)] == [40, 36]
+    # Made-up words; four of 204 changed leave 180 of 220 shingles in common (0.82), five leave 175 of 225 (0.78).
+    texts = [" ".join(f"{group}{'x' if i in changed else ''}{i}" for i in range(204)) for group, changed in (("a", ()), ("a", (20, 60, 100, 140)), ("b", ()), ("b", (20, 60, 100, 140, 180)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()} == {0, 2, 3}
+    assert near_duplicates.near_duplicates(docs).filter("kept").count() == 4
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_a_chain_of_copies_is_one_group(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", block)
