@@ -1,11 +1,16 @@
-"""Removal of lines that repeat an earlier line exactly or but for one word.
+"""Removal of lines that repeat an earlier line exactly or but for about one word in 20.
 
-Near repeats are found by a deletion-neighbourhood join: a line is posted under
+Near repeats of short lines, which may differ in one word, are found by a
+deletion-neighbourhood join: a line is posted under
 the hash of every variant with one word taken out, together with the place of
 that word, and under its own hash with every place where a word could be put in.
 Lines that meet under one key differ by one word at most, so each only needs to
 be compared with the earliest line there. Only lines that share their first or
 last half with another line can have such a partner, and only they are posted.
+
+Long lines may differ in more words. They are put into families by MinHash
+signatures of their three-word shingles, as near-duplicate documents are, and the
+edit distance of whole lines decides within a family.
 """
 
 from __future__ import annotations
@@ -18,12 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import cut_lineage, steps, text_buffer
-from .word_arrays import BACK, PLACES, STEP, mix, powers, word_hashes
+from .near_duplicates import families, least_matches, signatures_of
+from .word_arrays import BACK, PLACES, STEP, mix, powers, shingle_hashes, word_hashes
 
 # Shorter lines are too common to be called repeats of each other.
 MIN_WORDS = 3
 # One changed word in fewer words than this may change what a line says.
 MIN_WORDS_NEAR = 10
+# A line may differ from an earlier one in one word for each so many words.
+WORDS_PER_EDIT = 20
+# The shortest line that a line with room for two edits can be compared with.
+MIN_WORDS_LONG = 2 * WORDS_PER_EDIT - 2
+SHINGLE_WORDS = 3
+COORDINATES = 24
+# Each edit changes three shingles at most, so about three in 20 are lost on both sides.
+MATCHES = least_matches((1 - SHINGLE_WORDS / WORDS_PER_EDIT) / (1 + SHINGLE_WORDS / WORDS_PER_EDIT) - 0.02, COORDINATES)
 LINE_BREAK = 10
 
 
@@ -48,7 +62,7 @@ def _run(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Hash and half-line keys of every line of ``MIN_WORDS`` words or more."""
+    """Hash of every line of ``MIN_WORDS`` words or more, half-line keys of short ones and signatures of long ones."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,21 +76,30 @@ def line_table(docs: DataFrame) -> DataFrame:
                     half = (size - shorter) // 2
                     run = _run(sums, end - half, end) if at_end else _run(sums, start, start + half)
                     keys[:, i] = mix(run + PLACES[int(at_end)] * (size - shorter).astype(np.uint64))
-                near = size >= MIN_WORDS_NEAR
+                near = (size >= MIN_WORDS_NEAR) & (size < 2 * WORDS_PER_EDIT)
                 offsets = np.r_[0, np.cumsum(4 * near)].astype(np.int32)
+                long = size >= MIN_WORDS_LONG
+                shingles, borders = shingle_hashes(words, ends, SHINGLE_WORDS)
+                counts = np.diff(borders)
+                wanted = np.zeros(len(counts), bool)
+                wanted[own[long]] = True
+                signatures = signatures_of(shingles[np.repeat(wanted, counts)], np.r_[0, np.cumsum(counts[wanted])][:-1], COORDINATES)
+                signed = np.r_[0, np.cumsum(COORDINATES * long)].astype(np.int32)
                 columns = [
                     batch.column(0).take(pa.array(first + row[own])),
                     pa.array(number[own].astype(np.int32)),
                     pa.array(mix(_run(sums, start, end) + size.astype(np.uint64)).view(np.int64)),
+                    pa.array(size.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[near].ravel().view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(signed), pa.array(signatures.ravel())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "halves"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "n_words", "halves", "signature"])
 
-    return docs.mapInArrow(lines, "doc_id long, line int, hash long, halves array<long>")
+    return docs.mapInArrow(lines, "doc_id long, line int, hash long, n_words int, halves array<long>, signature array<long>")
 
 
 def line_variants(docs: DataFrame) -> DataFrame:
-    """Keys of the variants of chosen lines: rows of ``doc_id``, ``text``, ``lines`` (numbers) come in."""
+    """Words of chosen lines, and variant keys of the short ones: rows of ``doc_id``, ``text``, ``lines`` (numbers) come in."""
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,6 +109,9 @@ def line_variants(docs: DataFrame) -> DataFrame:
                 sums, found = _sums(words), []
                 for k in [k for k, place in enumerate(zip(row.tolist(), number.tolist())) if place in wanted]:
                     start, end = int(ends[k]), int(ends[k + 1])
+                    if end - start >= 2 * WORDS_PER_EDIT:
+                        found.append((first + row[k], number[k], np.zeros(0, np.int64), words[start:end].view(np.int64)))
+                        continue
                     places = np.arange(end - start + 1, dtype=np.uint64)
                     at = np.arange(start, end)
                     whole = _run(sums, np.array([start]), np.array([end]))
@@ -110,13 +136,77 @@ def one_word_apart(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (same_start + same_end >= F.greatest(F.size(a), F.size(b)) - 1)
 
 
+def within_edits(a: list[int], b: list[int], most: int) -> bool:
+    """Whether ``most`` words put in, taken out or replaced are enough to turn one word list into the other.
+
+    After each edit, only the furthest place reached in ``a`` is kept for every
+    shift between the lists, so the work grows with the edits, not with the square
+    of the length.
+    """
+    if abs(len(a) - len(b)) > most:
+        return False
+    reached: dict[int, int] = {}
+    for edits in range(most + 1):
+        now = {}
+        for shift in range(-edits, edits + 1):
+            at = max(reached.get(shift, -2) + 1, reached.get(shift + 1, -2) + 1, reached.get(shift - 1, -2)) if edits else 0
+            at = min(at, len(a), len(b) - shift)
+            if at < 0 or at + shift < 0:
+                continue
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            if at == len(a) and at + shift == len(b):
+                return True
+            now[shift] = at
+        reached = now
+    return False
+
+
+def repeats_in_block(words: list[np.ndarray], blocks: np.ndarray) -> list[int]:
+    """Which lines, given in the order of their places, have an earlier near copy in the block (or in the other of two)."""
+    sizes = np.array([len(own) for own in words])
+    shingles, borders = shingle_hashes(np.concatenate(words), np.r_[0, np.cumsum(sizes)], SHINGLE_WORDS)
+    signatures = signatures_of(shingles, borders[:-1], COORDINATES)
+    lists = [own.tolist() for own in words]
+    across, found = blocks.min() != blocks.max(), []
+    for i in range(1, len(words)):
+        most = np.maximum(sizes[:i], sizes[i]) // WORDS_PER_EDIT
+        alike = (signatures[:i] == signatures[i]).sum(axis=1)
+        open_ = (alike >= MATCHES) & (np.abs(sizes[:i] - sizes[i]) <= most)
+        if across:
+            open_ &= blocks[:i] != blocks[i]
+        others = np.flatnonzero(open_)
+        # The most similar line is the likeliest to decide.
+        if any(within_edits(lists[i], lists[k], int(most[k])) for k in others[np.argsort(-alike[others], kind="stable")]):
+            found.append(i)
+    return found
+
+
+def long_repeats(posted: DataFrame, members: DataFrame) -> DataFrame:
+    """First places of the long lines that have an earlier near copy; every pair of a family's blocks is one task's work."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("line", "ascending")]).combine_chunks()
+        words = [own.values.to_numpy().view(np.uint64) for own in rows["words"]]
+        return rows.select(["doc_id", "line"]).take(pa.array(repeats_in_block(words, rows["block"].to_numpy()), pa.int64()))
+
+    met = posted.join(members, "place").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("place.doc_id", "place.line", "words", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    found = met.groupBy("family", "low", "high").applyInArrow(compare, "doc_id long, line int")
+    return found.select(F.struct("doc_id", "line").alias("first"))
+
+
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """First places of the distinct lines that an earlier line equals but for one word."""
+    """First places of the distinct lines that have an earlier near copy."""
     distinct = lines.filter("size(halves) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m"))
     halves = distinct.select(F.col("m.doc_id").alias("doc_id"), F.col("m.line").alias("line"), F.explode("m.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(shared, "half", "left_semi")
-    by_doc = chosen.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    chosen = halves.join(shared, "half", "left_semi").select("doc_id", "line")
+    long = lines.filter("size(signature) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "n_words", "signature")).alias("m"))
+    long = long.select(F.col("hash").alias("doc"), F.col("m.n_words").alias("n_shingles"), "m.signature", F.struct("m.doc_id", "m.line").alias("place"))
+    members = families(long.select("doc", "n_shingles", "signature"), MATCHES)
+    members = cut_lineage(members.join(long.select("doc", "place"), "doc").drop("doc"))
+    by_doc = chosen.union(members.select("place.doc_id", "place.line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     posted = cut_lineage(line_variants(docs.join(by_doc, "doc_id").select("doc_id", "text", "lines")))
     posted = posted.select(F.struct("doc_id", "line").alias("place"), "keys", "words")
     keys = posted.select("place", F.explode("keys").alias("key"))
@@ -124,7 +214,8 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = keys.join(earliest, "key").filter("earlier < place").select("place", "earlier").distinct()
     words = posted.select("place", "words")
     pairs = pairs.join(words, "place").join(words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    return pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select(F.col("place").alias("first")).distinct()
+    near = pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select(F.col("place").alias("first"))
+    return near.union(long_repeats(words, members)).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -132,7 +223,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line of ``MIN_WORDS`` words or more goes when an earlier one (by ``doc_id``,
     then line) has the same words; one of ``MIN_WORDS_NEAR`` or more also when an
-    earlier one has the same words but for one put in, taken out or replaced.
+    earlier one has the same words but for one put in, taken out or replaced, or
+    for one in ``WORDS_PER_EDIT`` of the longer line's words if that is more.
     Case of A-Z and blanks between words don't count. One row per document that
     has such lines: ``doc_id`` and ``repeats``, an ascending array. Null and empty
     texts and rows without an id have none; of rows that repeat an id, one text

@@ -54,11 +54,11 @@ def _distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.r_[0, np.cumsum([len(s) for s in sets])].astype(np.int64)
 
 
-def _signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def signatures_of(values: np.ndarray, starts: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """The least value of every coordinate's hash over each set, with the coordinate's number in the lowest bits."""
-    signatures = np.zeros((len(starts), COORDINATES), np.uint64)
+    signatures = np.zeros((len(starts), coordinates), np.uint64)
     if len(starts):
-        for i, factor in enumerate(FACTORS):
+        for i, factor in enumerate(FACTORS[:coordinates]):
             signatures[:, i] = np.minimum.reduceat(values * factor, starts) & ~COORDINATE_BITS | np.uint64(i)
     return signatures.view(np.int64)
 
@@ -83,7 +83,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                         pa.array(sizes, pa.int64()),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(_signatures(values, offsets[:-1][full]).ravel())),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures_of(values, offsets[:-1][full]).ravel())),
                     ],
                     names=["doc_id", "n_shingles", "key_a", "key_b", "signature"],
                 )
@@ -135,7 +135,7 @@ def block_links(docs: np.ndarray, blocks: np.ndarray, values: np.ndarray, offset
     Each set counts its collisions with all later ones at once; only those that
     collide often enough and aren't connected with it yet are compared in full.
     """
-    sizes, signatures = np.diff(offsets), _signatures(values, offsets[:-1])
+    sizes, signatures = np.diff(offsets), signatures_of(values, offsets[:-1])
     names = np.unique(values, return_inverse=True)[1]
     marked = np.zeros(len(values), bool)
     component, links = np.arange(len(docs)), []

@@ -133,6 +133,19 @@ def test_repeated_lines(odd_docs):
     assert {k: v for k, v in found.items() if v} == {5: [0], 6: [1, 2], 7: [0], 11: [0]}
 
 
+@pytest.mark.parametrize("block", [512, 2])
+def test_long_lines_repeat_with_one_changed_word_in_20(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", block)
+
+    def line(name, n, changed=(), taken=()):
+        return " ".join(f"{name}{i}{'x' if i in changed else ''}" for i in range(n) if i not in taken)
+
+    # Made-up words. Three edits are allowed in 60 words and two in 40, also where the other line has 38.
+    texts = [line("a", 60), line("a", 60, (9, 30), (50,)), line("a", 60, (5, 20, 35, 55)), line("b", 40), line("b", 40, (), (3, 20)), line("c", 39), line("c", 39, (7, 30))]
+    found = line_dedup.report_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.repeats} == {1, 4}
+
+
 def test_rules_count_repeated_words_and_lines(odd_docs):
     got = {r.doc_id: r for r in quality_rules.apply_quality_rules(odd_docs).collect()}
     assert (got[6].n_words, got[6].n_dup_lines, got[6].n_repeat_words, got[6].base_failed) == (63, 2, 63, True)
