@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from .batches import cut_lineage, steps, text_buffer
 from .near_duplicates import families, least_matches, signatures_of
-from .word_arrays import BACK, PLACES, STEP, mix, powers, shingle_hashes, word_hashes
+from .word_arrays import BACK, BLANKS, PLACES, STEP, mix, powers, shingle_hashes, word_hashes
 
-# Shorter lines are too common to be called repeats of each other.
+# Lines that have neither so many words nor so many characters are too common to be called repeats of each other.
 MIN_WORDS = 3
+MIN_CHARS = 5
 # One changed word in fewer words than this may change what a line says.
 MIN_WORDS_NEAR = 10
 # A line may differ from an earlier one in one word for each so many words.
@@ -41,15 +42,17 @@ MATCHES = least_matches((1 - SHINGLE_WORDS / WORDS_PER_EDIT) / (1 + SHINGLE_WORD
 LINE_BREAK = 10
 
 
-def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each line's word offsets, and the row and number of each line."""
+def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, each line's word offsets, the row and number of each line, and its characters without blanks."""
     data, offsets = text_buffer(column)
     breaks = np.flatnonzero(data == LINE_BREAK) + 1
     starts = np.sort(np.r_[offsets[:-1], breaks])
     row = np.sort(np.r_[np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks - 1, side="right") - 1])
     number = np.arange(len(row)) - np.searchsorted(row, row)
     words, ends = word_hashes(data, np.r_[starts, len(data)])
-    return words, ends, row, number
+    # The later bytes of a character are 0x80 to 0xBF.
+    chars = np.r_[0, np.cumsum(~BLANKS[data] & (data & 0xC0 != 0x80))]
+    return words, ends, row, number, np.diff(chars[np.r_[starts, len(data)]])
 
 
 def _sums(words: np.ndarray) -> np.ndarray:
@@ -62,14 +65,14 @@ def _run(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """Hash of every line of ``MIN_WORDS`` words or more, half-line keys of short ones and signatures of long ones."""
+    """Hash of every line that isn't too short to be a repeat, half-line keys of short ones and signatures of long ones."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in steps(batch.column(1)):
-                words, ends, row, number = _line_words(batch.column(1).slice(first, last - first))
+                words, ends, row, number, chars = _line_words(batch.column(1).slice(first, last - first))
                 size = np.diff(ends)
-                own = np.flatnonzero(size >= MIN_WORDS)
+                own = np.flatnonzero((size >= MIN_WORDS) | (chars >= MIN_CHARS))
                 start, end, size, sums = ends[:-1][own], ends[1:][own], size[own], _sums(words)
                 keys = np.zeros((len(own), 4), np.uint64)
                 for i, (shorter, at_end) in enumerate(((0, False), (0, True), (1, False), (1, True))):
@@ -104,7 +107,7 @@ def line_variants(docs: DataFrame) -> DataFrame:
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in steps(batch.column(1), 1 << 18):
-                words, ends, row, number = _line_words(batch.column(1).slice(first, last - first))
+                words, ends, row, number, _ = _line_words(batch.column(1).slice(first, last - first))
                 wanted = {(i, line) for i, own in enumerate(batch.column(2).slice(first, last - first).to_pylist()) for line in own}
                 sums, found = _sums(words), []
                 for k in [k for k, place in enumerate(zip(row.tolist(), number.tolist())) if place in wanted]:
@@ -221,8 +224,8 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The line numbers to remove, by document.
 
-    A line of ``MIN_WORDS`` words or more goes when an earlier one (by ``doc_id``,
-    then line) has the same words; one of ``MIN_WORDS_NEAR`` or more also when an
+    A line of ``MIN_WORDS`` words or ``MIN_CHARS`` characters goes when an earlier
+    one (by ``doc_id``, then line) has the same words; one of ``MIN_WORDS_NEAR`` or more also when an
     earlier one has the same words but for one put in, taken out or replaced, or
     for one in ``WORDS_PER_EDIT`` of the longer line's words if that is more.
     Case of A-Z and blanks between words don't count. One row per document that

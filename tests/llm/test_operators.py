@@ -146,6 +146,13 @@ def test_long_lines_repeat_with_one_changed_word_in_20(spark, monkeypatch, block
     assert {r.doc_id for r in found.collect() if r.repeats} == {1, 4}
 
 
+def test_only_short_lines_may_repeat(spark):
+    # Made-up lines: two words, a passage in a script without blanks, and two that are too short.
+    text = "Read more\n" + "今日は庭で赤い球を見た" * 5 + "\nyes\nの球"
+    found = line_dedup.report_repeated_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert {r.doc_id: r.repeats for r in found.collect()} == {1: [], 2: [0, 1]}
+
+
 def test_rules_count_repeated_words_and_lines(odd_docs):
     got = {r.doc_id: r for r in quality_rules.apply_quality_rules(odd_docs).collect()}
     assert (got[6].n_words, got[6].n_dup_lines, got[6].n_repeat_words, got[6].base_failed) == (63, 2, 63, True)
