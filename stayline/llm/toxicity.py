@@ -19,21 +19,21 @@ from .word_arrays import MARKS, PLACES, mix, word_hashes
 
 SLOTS = 1 << 20
 # Letters by which inflected forms of a word are recognized.
-STEM_BYTES = 5
+STEM_LETTERS = (5, 6, 7, 8)
 TRAINING_DOCUMENTS = 8_000
 EPOCHS = 4
 # Slots in fewer documents of the sample are not learned: they would only recall single texts.
-LEAST_DOCUMENTS = 10
-ALPHA, BETA, L1, L2 = 2.0, 1.0, 8.0, 0.0
+LEAST_DOCUMENTS = 5
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 3.0, 0.0
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Slots of every text's words, stems, word pairs and pairs around one word, with the text of each."""
     data, offsets = text_buffer(column)
     words, ends = word_hashes(data, offsets, MARKS)
-    stems, _ = word_hashes(data, offsets, MARKS, STEM_BYTES)
+    stems = [word_hashes(data, offsets, MARKS, letters)[0] + PLACES[1] for letters in STEM_LETTERS]
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    kinds, texts = [words, stems + PLACES[1]], [text, text]
+    kinds, texts = [words, *stems], [text] * (1 + len(stems))
     for gap in (1, 2):
         same = text[gap:] == text[:-gap]
         kinds.append((words[:-gap] * PLACES[2] + words[gap:] * PLACES[2 + gap])[same])

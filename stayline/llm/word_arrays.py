@@ -43,7 +43,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLA
     """A hash for every word of the texts that lie in ``data`` at ``offsets``, and each text's word offsets.
 
     ``between`` tells which bytes separate words; ``prefix`` hashes only the
-    first bytes of each word.
+    first characters of each word.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -53,7 +53,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLA
     starts = np.flatnonzero(inside & (border[:-1] | np.r_[True, ~inside[:-1]]))
     ends = np.flatnonzero(inside & (border[1:] | np.r_[~inside[1:], True])) + 1
     if prefix is not None:
-        ends = np.minimum(ends, starts + prefix)
+        # The later bytes of a character are 0x80 to 0xBF.
+        characters = np.r_[np.flatnonzero(data & 0xC0 != 0x80), np.full(prefix, len(data))]
+        ends = np.minimum(ends, characters[np.searchsorted(characters, starts) + prefix])
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_HASHES[data] * powers(STEP, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(BACK, len(data))[starts]), np.searchsorted(starts, offsets)

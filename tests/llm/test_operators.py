@@ -179,3 +179,10 @@ def test_models_on_held_out_labels(spark):
     assert rate[0] < 0.01 and rate[1] > 0.7
     languages = language_id.identify_languages(docs).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert languages.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.99
+
+
+def test_toxic_texts_are_found_in_every_language(spark):
+    docs, labels = (spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{name}.parquet")) for name in ("documents", "labels"))
+    toxic = toxicity.score_toxicity(docs, labels).filter("held_out").join(labels.filter("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = {r.lang: r.rate for r in toxic.groupBy("lang").agg(F.avg("predicted").alias("rate")).collect()}
+    assert len(found) == 4 and min(found.values()) >= 0.5, found
