@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed import data_dir
 from stayline.config import EXPORT_CONFIG
 from stayline.operators import model as ops
 from stayline.operators.ranking import average_precision

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed import data_dir
 from stayline.config import EXPORT_CONFIG
 from stayline.operators.cleaning import clean_attendance
 from stayline.plans import backfill

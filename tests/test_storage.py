@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import BOUNDARY_CHECKINS, BOUNDARY_ROSTER, BOUNDARY_SCORES, write_tables
+from landed import data_dir
 from stayline.config import EXPORT_CONFIG
 from stayline.operators.features import class_type_pivot
 from stayline.plans import backfill, cohorts, features, labels, model, outreach, reports, streams
@@ -117,7 +118,5 @@ def test_too_many_class_types_for_columns(spark):
 
 
 def test_tuning_uses_the_models_rounds(spark, fresh_store):
-    from conftest import data_dir
-
     config = EXPORT_CONFIG.with_(gbt_rounds=3)
     assert {r.rounds for r in model.tune_churn_model(spark, data_dir("sf0.01"), config).collect()} == {3}
