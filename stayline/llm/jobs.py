@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import byte_bpe, fingerprints, language_id, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, token_counts, toxicity
+from . import (
+    best_fit_packing,
+    byte_bpe,
+    collocations,
+    fingerprints,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    spelling_variants,
+    token_counts,
+    toxicity,
+)
 from .batches import read_documents, read_labels, tokenizer_file
 
 
@@ -56,3 +70,18 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy."""
     return fingerprints.fingerprint_edits(read_documents(spark, data_dir))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.find_collocations(read_documents(spark, data_dir))
+
+
+def pack_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in as few windows of 2,048 tokens as best fit finds; only longer ones are cut."""
+    return best_fit_packing.pack_best_fit(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word with the more frequent spelling it may be a variant of."""
+    return spelling_variants.group_variants(read_documents(spark, data_dir))
