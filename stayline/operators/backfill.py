@@ -1,4 +1,4 @@
-"""Feature snapshots for many snapshot dates in one pass over the log.
+"""Member activity by day, and feature snapshots for one or many dates from it.
 
 Replicating every check-in once per snapshot date would multiply the log by the
 number of dates. Instead the log is first reduced to one row per member, day
@@ -24,16 +24,16 @@ from pyspark.sql import functions as F
 from ..config import ChurnConfig
 from ..functions.labels import tenure_bucket
 from ..functions.text import folded
-from ..functions.times import elapsed_days
+from ..functions.times import clamp_to_day, date_lit, elapsed_days
 from .features import FEATURE_COLUMNS, enrich_with_roster
 
 
-def daily_activity(attendance: DataFrame, config: ChurnConfig) -> DataFrame:
-    """One row per member, day and midnight flag: counts and first/last time."""
+def daily_activity(attendance: DataFrame, config: ChurnConfig, *keys: str) -> DataFrame:
+    """One row per member, day and midnight flag (and further ``keys``): counts and first/last time."""
     ts = F.col("class_ts")
     day = F.to_date(ts)
     return attendance.groupBy(
-        "member_id", day.alias("day"), (ts == day.cast("timestamp_ntz")).alias("at_midnight")
+        "member_id", day.alias("day"), (ts == day.cast("timestamp_ntz")).alias("at_midnight"), *keys
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(folded(F.col("class_type")) == config.share_class_type.lower()).alias("share_n"),
@@ -42,6 +42,39 @@ def daily_activity(attendance: DataFrame, config: ChurnConfig) -> DataFrame:
     )
 
 
+def clamp_days(daily: DataFrame, today: dt.date) -> DataFrame:
+    """``daily_activity`` rows dated after ``today`` moved back onto it, as their check-ins would be."""
+    moved = {c: clamp_to_day(F.col(c), today) for c in ("min_ts", "max_ts")}
+    return daily.withColumns({"day": F.least("day", date_lit(today)), **moved})
+
+
+def counts_from() -> Column:
+    """The first date whose midnight has a daily row's check-ins behind it: the day
+    itself for check-ins at exactly midnight, otherwise the next day."""
+    return F.when(F.col("at_midnight"), F.col("day")).otherwise(F.date_add("day", 1))
+
+
+def member_aggregates(daily: DataFrame, as_of: dt.datetime, config: ChurnConfig) -> DataFrame:
+    """Per member, from daily rows: the first check-in of all time (for roster join
+    dates) and the activity figures of the snapshot at midnight ``as_of``. Members whose
+    check-ins all lie after it have ``lifetime_attend`` 0."""
+    day, reached = F.col("day"), counts_from()
+    before = lambda days: F.date_sub(date_lit(as_of), days)
+    seen = reached <= date_lit(as_of)
+    recent = seen & (day >= before(config.recent_days))
+    prior = (reached <= before(config.prior_end_days)) & (day >= before(config.prior_start_days))
+    total = lambda condition, n="n": F.coalesce(F.sum(F.when(condition, F.col(n))), F.lit(0)).cast("bigint")
+    return daily.groupBy("member_id").agg(
+        F.min("min_ts").alias("first_checkin"),
+        F.min(F.when(seen, F.col("min_ts"))).alias("first_seen"),
+        F.max(F.when(seen, F.col("max_ts"))).alias("last_checkin"),
+        total(seen).alias("lifetime_attend"),
+        total(recent).alias("attend_recent_28"),
+        total(prior).alias("attend_prior_29_84"),
+        total(seen, "share_n").alias("share_count"),
+    )
+
+
 def _dates_array(dates: list[dt.datetime]) -> Column:
     return F.array(*[F.lit(d.date()) for d in dates])
 
@@ -55,10 +88,7 @@ def multi_snapshot_features(
     k = len(dates)
     arr = _dates_array(dates)
     idx = F.sequence(F.lit(0), F.lit(k - 1))
-    # First instant (as a date) at which the day's check-ins count: the day itself
-    # for check-ins at exactly midnight, otherwise the next day.
-    counts_from = F.when(F.col("at_midnight"), F.col("day")).otherwise(F.date_add("day", 1))
-    keyed = daily.withColumn("m", counts_from).withColumn(
+    keyed = daily.withColumn("m", counts_from()).withColumn(
         "i0", F.size(F.filter(arr, lambda a: a < F.col("m")))
     )
 

@@ -85,9 +85,9 @@ def type_roster(members: DataFrame) -> DataFrame:
     )
 
 
-def first_checkins(attendance: DataFrame) -> DataFrame:
+def first_checkins(attendance: DataFrame, time_col: str = "class_ts") -> DataFrame:
     """Earliest check-in per member over the whole log, with no snapshot cut."""
-    return attendance.groupBy("member_id").agg(F.min("class_ts").alias("first_checkin"))
+    return attendance.groupBy("member_id").agg(F.min(time_col).alias("first_checkin"))
 
 
 def backfill_member_since(typed_roster: DataFrame, attendance: DataFrame | None, firsts: DataFrame | None = None) -> DataFrame:

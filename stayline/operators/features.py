@@ -57,7 +57,7 @@ def latest_possible(config: ChurnConfig, requested: dt.date | None = None) -> dt
     return midnight(min(d.date() if isinstance(d, dt.datetime) else d for d in caps))
 
 
-def resolve_as_of(attendance: DataFrame, config: ChurnConfig, requested: dt.date | None = None) -> dt.datetime:
+def resolve_as_of(attendance: DataFrame, config: ChurnConfig, requested: dt.date | None = None, time_col: str = "class_ts") -> dt.datetime:
     """Midnight of the earliest of the latest check-in's date, the clock date,
     the configured override and an optional requested date.
 
@@ -66,9 +66,9 @@ def resolve_as_of(attendance: DataFrame, config: ChurnConfig, requested: dt.date
     for the latest check-in. An empty log is an error.
     """
     cap = latest_possible(config, requested)
-    if attendance.filter(F.col("class_ts") >= ts_lit(cap)).select(F.lit(1)).take(1):
+    if attendance.filter(F.col(time_col) >= ts_lit(cap)).select(F.lit(1)).take(1):
         return cap
-    latest = attendance.agg(F.max("class_ts")).first()[0]
+    latest = attendance.agg(F.max(time_col)).first()[0]
     if latest is None:
         raise EmptyLogError("cannot fix a snapshot date: the attendance log has no check-ins")
     return min(midnight(latest), cap)
@@ -102,30 +102,6 @@ def activity_aggregates(att_as_of: DataFrame, as_of: dt.datetime, config: ChurnC
     )
 
 
-def member_aggregates(attendance: DataFrame, as_of: dt.datetime, config: ChurnConfig) -> DataFrame:
-    """Per member over the whole log: the first check-in of all time (for roster
-    join dates) and, for check-ins at or before ``as_of``, the figures of
-    ``activity_aggregates``. Members whose check-ins all fall after ``as_of``
-    have ``lifetime_attend`` 0.
-
-    The roster's join dates and the features are defined from this one
-    aggregate. Column pruning trims the roster's copy to ``first_checkin``, so
-    the physical plan still scans the log once per branch.
-    """
-    b = window_bounds(as_of, config)
-    ts = F.col("class_ts")
-    seen = ts <= ts_lit(as_of)
-    return attendance.groupBy("member_id").agg(
-        F.min(ts).alias("first_checkin"),
-        F.min(F.when(seen, ts)).alias("first_seen"),
-        F.max(F.when(seen, ts)).alias("last_checkin"),
-        F.count_if(seen).alias("lifetime_attend"),
-        F.count_if(ts.between(ts_lit(b["recent_lo"]), ts_lit(as_of))).alias("attend_recent_28"),
-        F.count_if(ts.between(ts_lit(b["prior_lo"]), ts_lit(b["prior_hi"]))).alias("attend_prior_29_84"),
-        F.count_if(seen & (folded(F.col("class_type")) == config.share_class_type.lower())).alias("share_count"),
-    )
-
-
 def activity_features(aggregates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Derived per-member columns: elapsed days, share and tenure band."""
     a = ts_lit(as_of)
@@ -182,7 +158,7 @@ def feature_store(
 ) -> DataFrame:
     """The 18-column feature snapshot: one row per member with a check-in at or before ``as_of``.
 
-    ``aggregates`` may carry ``member_aggregates`` already built for this snapshot.
+    ``aggregates`` may carry the member aggregates of the daily activity table for this snapshot.
     """
     if aggregates is None:
         aggregates = activity_aggregates(checkins_as_of(attendance, as_of), as_of, config)

@@ -39,6 +39,22 @@ def label_features(features: DataFrame, as_of: dt.datetime | None = None) -> Dat
     return features.select("*", *churn_columns(anchor))
 
 
+def label_inputs(features: DataFrame, roster: DataFrame | None) -> DataFrame:
+    """``features`` with every column that labels need, for snapshots stored without some of them.
+
+    A lacking status or plan date comes from the member's roster row, null without
+    one; a lacking plan label is 'Other'. Columns that the snapshot has keep their
+    values, nulls included, and the roster is joined only where it has something to give.
+    """
+    lacking = [c for c in ("status", "plan_cancel_date", "plan_end_date") if c not in features.columns]
+    if "plan_norm" not in features.columns:
+        features = features.withColumn("plan_norm", F.lit("Other"))
+    if lacking and roster is not None:
+        return features.join(roster.select("member_id", *lacking), "member_id", "left")
+    kinds = {"status": T.StringType()}
+    return features.withColumns({c: F.lit(None).cast(kinds.get(c, T.TimestampNTZType())) for c in lacking})
+
+
 def labels_without_roster(features: DataFrame) -> DataFrame:
     """Labels when no roster exists: nobody churned, mode ``no-membership-data``."""
     return features.select(

@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ChurnConfig
+from ..sources.store import own_copy
 
-SCORE_BUCKETS = 64
+# Distinct scores that one task ranks.
+SCORES_PER_BUCKET = 200_000
 
 
 def _bucket_by_quantiles(df: DataFrame, col: str, buckets: int) -> DataFrame:
     """Add ``bucket``: the ascending quantile bucket of ``col`` (equal values share one)."""
+    if buckets == 1:
+        return df.withColumn("bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in df.approxQuantile(col, probs, 1.0 / (4 * buckets)) if c is not None and not math.isnan(c)})
     splits = [-math.inf, *cuts, math.inf]
@@ -39,25 +43,29 @@ def _bucket_by_quantiles(df: DataFrame, col: str, buckets: int) -> DataFrame:
     )
 
 
-def score_steps(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_steps(scored: DataFrame, buckets: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct score, descending: rows and positives at the score and
     at or above it (``n``, ``pos``, ``cum_n``, ``cum_pos``).
 
-    ``scored`` carries ``score`` (non-null) and ``churned`` (0/1).
+    ``scored`` carries ``score`` (non-null) and ``churned`` (0/1). With ``by``, every
+    value of those columns is a ranking of its own, all computed in one job.
     """
-    by_score = scored.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("churned").cast("bigint").alias("pos"))
-    bucketed = _bucket_by_quantiles(by_score, "score", buckets)
-    # Per-bucket totals: at most ``buckets`` rows, so the offset window and the
-    # broadcast back are bounded whatever the data size.
-    totals = bucketed.groupBy("bucket").agg(F.sum("n").alias("bn"), F.sum("pos").alias("bpos"))
-    above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    by_score = scored.groupBy(*by, "score").agg(F.count(F.lit(1)).alias("n"), F.sum("churned").cast("bigint").alias("pos"))
+    # Counted, cut into ranges and ranked: three uses of the reduced table.
+    by_score = own_copy(by_score)
+    bucketed = _bucket_by_quantiles(by_score, "score", buckets or by_score.count() // SCORES_PER_BUCKET + 1)
+    # Per-bucket totals: a row for each ``SCORES_PER_BUCKET`` distinct scores.
+    totals = bucketed.groupBy(*by, "bucket").agg(F.sum("n").alias("bn"), F.sum("pos").alias("bpos"))
+    above = Window.partitionBy(*by).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        *by,
         "bucket",
         F.coalesce(F.sum("bn").over(above), F.lit(0)).alias("off_n"),
         F.coalesce(F.sum("bpos").over(above), F.lit(0)).alias("off_pos"),
     )
-    local = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return bucketed.join(F.broadcast(offsets), "bucket").select(
+    local = Window.partitionBy(*by, "bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    return bucketed.join(offsets, [*by, "bucket"]).select(
+        *by,
         "score",
         "n",
         "pos",
@@ -66,7 +74,28 @@ def score_steps(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
     )
 
 
-def average_precision(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def metrics_by(scored: DataFrame, share: float, *by: str) -> DataFrame:
+    """Average precision and top-share metrics of many rankings at once, one row for each value of ``by``."""
+    steps = score_steps(scored, by=by)
+    totals = steps.groupBy(*by).agg(
+        F.sum("n").alias("rows"),
+        F.sum("pos").alias("positives"),
+        F.sum(F.col("pos") * F.col("cum_pos") / F.col("cum_n")).alias("weighted"),
+    )
+    top_k = F.greatest(F.floor(F.col("rows") * F.lit(share)), F.lit(1))
+    cut = steps.join(totals, list(by)).filter(F.col("cum_n") >= top_k).groupBy(*by).agg(F.max(F.struct("score", "cum_n", "cum_pos")).alias("c"))
+    ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
+    return totals.join(cut, list(by)).select(
+        *by,
+        "rows",
+        "positives",
+        ratio("weighted", "positives").alias("average_precision"),
+        ratio("c.cum_pos", "c.cum_n").alias("precision_at_top_share"),
+        ratio("c.cum_pos", "positives").alias("recall_at_top_share"),
+    )
+
+
+def average_precision(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row: ``rows``, ``positives`` and step-wise average precision (ties are one step)."""
     steps = score_steps(scored, buckets)
     return steps.agg(
@@ -80,7 +109,7 @@ def average_precision(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFr
     )
 
 
-def top_share_metrics(scored: DataFrame, share: float, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def top_share_metrics(scored: DataFrame, share: float, buckets: int | None = None) -> DataFrame:
     """One row: ``top_k`` = max(floor(share n), 1), the cutoff score (the top_k-th
     highest counting repeats), rows flagged at or above it (ties included), and
     precision and recall of the flagged rows."""

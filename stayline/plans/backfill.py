@@ -1,9 +1,8 @@
 """Jobs that rebuild feature and labelled snapshots for many month ends at once.
 
-The backfill is resumable: dates are built in batches, each batch is one
-dynamic-overwrite write (so a batch lands whole or not at all), and a small
-manifest records finished dates. A restart builds only dates missing from the
-manifest; asking for specific dates rebuilds exactly those partitions.
+The backfill is resumable: dates are built in batches, and each batch is one commit
+to the store, so it lands whole or not at all. A restart builds only the dates that
+no commit from the same inputs covers; asking for specific dates rebuilds exactly those.
 """
 
 from __future__ import annotations
@@ -18,13 +17,11 @@ from ..operators import backfill as ops
 from ..operators import labels as label_ops
 from ..operators.features import FEATURE_COLUMNS
 from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy
-from .common import snapshot
+from .common import member_days, snapshot
 from .sql_common import ATTENDANCE_CTE, ROSTER_CTE, strip_sql, with_ctes
 
 BACKFILL_KIND = "features_backfill"
 STACKED_KIND = "training_backfill"
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "snapshot_date string, completed_at timestamp_ntz, inputs string"
 DATES_PER_BATCH = 8
 
 STACKED_COLUMNS = (
@@ -47,20 +44,6 @@ def backfill_dates() -> list[dt.datetime]:
     return month_ends(BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH)
 
 
-def _completed(spark: SparkSession, store: SnapshotStore, kind: str, tag: str) -> set[str]:
-    """Dates whose stored rows were last built from the same inputs and settings."""
-    path = f"{store.path(kind)}/{MANIFEST}"
-    if not store._exists(path):
-        return set()
-    last = spark.read.schema(MANIFEST_SCHEMA).parquet(path).groupBy("snapshot_date").agg(F.max_by("inputs", "completed_at").alias("inputs"))
-    return {r.snapshot_date for r in last.collect() if r.inputs == tag}
-
-
-def _mark_done(spark: SparkSession, store: SnapshotStore, kind: str, dates: list[dt.datetime], tag: str) -> None:
-    rows = [(date_text(d), dt.datetime.now(), tag) for d in dates]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{store.path(kind)}/{MANIFEST}")
-
-
 def build_feature_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -74,20 +57,17 @@ def build_feature_backfill(
     store = SnapshotStore.for_source(spark, data_dir)
     wanted = sorted(dates or backfill_dates())
     tag = inputs_tag(spark, data_dir, config)
-    done = set() if rebuild else _completed(spark, store, BACKFILL_KIND, tag)
+    done = set() if rebuild else {date for date, version in store.versions(BACKFILL_KIND).items() if version.inputs == tag}
     pending = [d for d in wanted if date_text(d) not in done]
     if not pending:
         return []
     snap = snapshot(spark, data_dir, config)
-    daily = ops.daily_activity(snap.attendance, config)
-    # Cut the lineage once: every batch reads the reduced daily table.
-    daily = own_copy(daily)
+    daily = member_days(spark, data_dir, config)
     roster = own_copy(snap.roster) if snap.roster is not None else None
     for start in range(0, len(pending), batch):
         chunk = pending[start : start + batch]
         rows = ops.multi_snapshot_features(daily, roster, chunk, config)
-        store.write(BACKFILL_KIND, rows.hint("rebalance", F.col("snapshot_as_of")), F.date_format("snapshot_as_of", "yyyy-MM-dd"))
-        _mark_done(spark, store, BACKFILL_KIND, chunk, tag)
+        store.write_dates(BACKFILL_KIND, rows.hint("rebalance", F.col("snapshot_as_of")), F.col("snapshot_as_of"), chunk, tag)
     return pending
 
 
@@ -95,8 +75,7 @@ def backfill_feature_snapshots(spark: SparkSession, data_dir: str, config: Churn
     """Feature snapshots for every month end from January 2022 to August 2024."""
     build_feature_backfill(spark, data_dir, config=config)
     store = SnapshotStore.for_source(spark, data_dir)
-    keep = [date_text(d) for d in backfill_dates()]
-    return store.read(BACKFILL_KIND).filter(F.col("snapshot_date").cast("string").isin(keep)).select(*FEATURE_COLUMNS)
+    return store.read(BACKFILL_KIND, dates=[date_text(d) for d in backfill_dates()]).select(*FEATURE_COLUMNS)
 
 
 BACKFILL_FEATURE_SNAPSHOTS_SQL = with_ctes(ATTENDANCE_CTE, ROSTER_CTE, f"""
@@ -133,9 +112,9 @@ def stacked_training_snapshots(spark: SparkSession, data_dir: str, config: Churn
     written into its own snapshot partition."""
     features = backfill_feature_snapshots(spark, data_dir, config)
     labelled = label_ops.training_frame(label_ops.label_features(features)).select(*STACKED_COLUMNS)
-    labelled = own_copy(labelled)
-    SnapshotStore.for_source(spark, data_dir).write(STACKED_KIND, labelled, F.date_format("snapshot_as_of", "yyyy-MM-dd"))
-    return labelled
+    store = SnapshotStore.for_source(spark, data_dir)
+    store.write_dates(STACKED_KIND, labelled, F.col("snapshot_as_of"), backfill_dates())
+    return store.read(STACKED_KIND, dates=[date_text(d) for d in backfill_dates()]).select(*STACKED_COLUMNS)
 
 
 _STACKED = BACKFILL_FEATURE_SNAPSHOTS_SQL.rsplit("\nSELECT * FROM features", 1)[0] + """,

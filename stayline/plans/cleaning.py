@@ -34,13 +34,11 @@ def ingest_attendance(spark: SparkSession, data_dir: str, config: ChurnConfig =
     skip whole months.
     """
     clean = attendance(spark, data_dir, config)
-    target = f"{SnapshotStore.for_source(spark, data_dir).root}/{ATTENDANCE_TABLE}"
     months = clean.withColumn("checkin_month", F.date_format("class_ts", "yyyy-MM"))
     # Brings a month's rows together in files of even size, large months in several.
-    months.hint("rebalance", F.col("checkin_month")).write.mode("overwrite").partitionBy(
-        "checkin_month"
-    ).parquet(target)
-    return spark.read.parquet(target).select(*ops.ATTENDANCE_COLUMNS)
+    months = months.hint("rebalance", F.col("checkin_month"))
+    stored = SnapshotStore.for_source(spark, data_dir).replace_table(ATTENDANCE_TABLE, months, partition_by="checkin_month")
+    return stored.select(*ops.ATTENDANCE_COLUMNS)
 
 
 INGEST_ATTENDANCE_SQL = with_ctes(ATTENDANCE_CTE) + "\nSELECT member_id, class_ts, class_type FROM attendance"
@@ -119,9 +117,7 @@ SELECT member_id, status, first_name, last_name, plan, plan_cancel_date, plan_en
 def ingest_roster(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Clean the roster into one current record per member and write the roster table."""
     roster = ops.current_roster(read_members(spark, data_dir), attendance(spark, data_dir, config))
-    target = f"{SnapshotStore.for_source(spark, data_dir).root}/{ROSTER_TABLE}"
-    roster.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*ops.ROSTER_COLUMNS)
+    return SnapshotStore.for_source(spark, data_dir).replace_table(ROSTER_TABLE, roster).select(*ops.ROSTER_COLUMNS)
 
 
 INGEST_ROSTER_SQL = with_ctes(ATTENDANCE_CTE, ROSTER_CTE) + """

@@ -14,26 +14,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EXPORT_CONFIG, ChurnConfig
+from ..functions.times import date_lit
+from ..operators.backfill import clamp_days, counts_from, daily_activity, member_aggregates
 from ..operators.cleaning import clean_attendance, current_roster
-from ..operators.features import EmptyLogError, checkins_as_of, feature_store, latest_possible, member_aggregates, resolve_as_of
+from ..operators.features import EmptyLogError, checkins_as_of, feature_store, latest_possible, resolve_as_of
 from ..operators.labels import label_features, training_frame
 from ..operators.outreach import latest_scores
-from ..sources.store import path_exists
+from ..sources.store import WHOLE, SnapshotStore, date_text, inputs_tag, path_exists
 from ..sources.tables import read_checkins, read_members, read_table
 
 
+DAYS_KIND = "member_days"
+DAYS_CHECKED = "member_days_checked"
+
+
 @dataclass
 class Snapshot:
     attendance: DataFrame
     roster: DataFrame | None
     as_of: dt.datetime
     config: ChurnConfig
-    aggregates: DataFrame | None = None
+    aggregates: DataFrame
+    days: DataFrame
     has_checkins: bool = True
 
     def checkins(self) -> DataFrame:
         return checkins_as_of(self.attendance, self.as_of)
 
+    def visit_days(self) -> DataFrame:
+        """Days on which members came, up to the snapshot, with a time of each."""
+        seen = self.days.filter(counts_from() <= date_lit(self.as_of))
+        return seen.select("member_id", F.col("min_ts").alias("class_ts"))
+
     def features(self) -> DataFrame:
         return feature_store(self.attendance, self.roster, self.as_of, self.config, self.aggregates)
 
@@ -45,25 +57,65 @@ def attendance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_
     return clean_attendance(read_checkins(spark, data_dir), config)
 
 
+def member_days(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """The stored table of check-ins per member and day, brought up to date first.
+
+    The log is parsed and aggregated once, by the month its files landed in. Later
+    calls read the stored rows; when the log has changed, only the months whose
+    landed rows differ are built again. Times are stored as exported and moved
+    off future dates on reading, so the table outlives a change of the clock date.
+    """
+    store = SnapshotStore.for_source(spark, data_dir)
+    rules = f"{config.default_class_type}|{config.share_class_type}"
+    state = inputs_tag(spark, data_dir, rules, ("checkins",))
+    checked = store.versions(DAYS_CHECKED).get(WHOLE)
+    if checked is None or checked.inputs != state:
+        checkins = read_checkins(spark, data_dir)
+        landed = F.coalesce(F.trunc("ingested_at", "month"), F.lit("1970-01-01").cast("date")).alias("landed")
+        content = F.sum(F.xxhash64(*checkins.columns).cast("decimal(38, 0)"))
+        # One row per month.
+        months = checkins.groupBy(landed).agg(F.concat_ws("|", F.lit(rules), F.count("*"), content).alias("content")).collect()
+        found = {date_text(r.landed): r.content for r in months}
+        stored = {date: version.inputs for date, version in store.versions(DAYS_KIND).items()}
+        changed = [date for date in sorted({*found, *stored}) if found.get(date) != stored.get(date)]
+        if changed or not stored:
+            rows = checkins.select("*", landed).filter(F.date_format("landed", "yyyy-MM-dd").isin(changed))
+            clean = clean_attendance(rows, config.with_(today=dt.date.max), carry=("landed",))
+            days = daily_activity(clean, config, "landed").hint("rebalance", F.col("landed"))
+            store.write_dates(DAYS_KIND, days, F.col("landed"), [dt.date.fromisoformat(d) for d in changed or ["1970-01-01"]], found)
+        store.commit(store.new_run(DAYS_CHECKED), [WHOLE], state)
+    return clamp_days(store.read(DAYS_KIND).drop("landed", "snapshot_date"), config.clock())
+
+
+def snapshot_from(
+    attendance: DataFrame, days: DataFrame, members: DataFrame | None, config: ChurnConfig, requested: dt.date | None = None
+) -> Snapshot:
+    """The snapshot of a clean log, its daily rows and the roster's rows; an empty log is an error."""
+    as_of = resolve_as_of(days, config, requested, "max_ts")
+    aggregates = member_aggregates(days, as_of, config)
+    roster = current_roster(members, None, aggregates) if members is not None else None
+    return Snapshot(attendance, roster, as_of, config, aggregates, days)
+
+
 def snapshot(
     spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG, requested: dt.date | None = None, with_roster: bool = True
 ) -> Snapshot:
-    """The clean log, the snapshot instant, one per-member aggregate of the log,
-    and the roster backfilled from that same aggregate.
+    """The clean log, the snapshot instant, one per-member aggregate of the stored
+    daily rows, and the roster backfilled from that same aggregate.
 
     ``requested`` asks for an earlier snapshot date. The roster is None where
     ``with_roster`` is false or the folder has no ``members`` table. Without any
     check-in the snapshot has no rows and stands at the latest possible date.
     """
-    att = attendance(spark, data_dir, config)
+    att, days = attendance(spark, data_dir, config), member_days(spark, data_dir, config)
+    with_roster = with_roster and path_exists(spark, f"{data_dir}/members.parquet")
+    members = read_members(spark, data_dir) if with_roster else None
     try:
-        as_of, has_checkins = resolve_as_of(att, config, requested), True
+        return snapshot_from(att, days, members, config, requested)
     except EmptyLogError:
-        as_of, has_checkins = latest_possible(config, requested), False
-    aggregates = member_aggregates(att, as_of, config)
-    with_roster = with_roster and path_exists(spark, f"{data_dir}/members.parquet")
-    roster = current_roster(read_members(spark, data_dir), None, aggregates) if with_roster else None
-    return Snapshot(att, roster, as_of, config, aggregates, has_checkins)
+        as_of = latest_possible(config, requested)
+        aggregates = member_aggregates(days, as_of, config)
+        return Snapshot(att, current_roster(members, None, aggregates) if with_roster else None, as_of, config, aggregates, days, has_checkins=False)
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:

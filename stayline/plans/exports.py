@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,35 @@ from pyspark.sql import functions as F
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..functions.text import is_blank
 from ..functions.times import clamp_to_day, parse_checkin_time
+from ..operators.backfill import daily_activity
+from ..operators.cleaning import ATTENDANCE_COLUMNS, current_roster, first_checkins
 from ..sources import exports as ops
-from ..sources.store import SnapshotStore
-from ..sources.tables import read_table
+from ..sources.store import SnapshotStore, own_copy
+from ..sources.tables import read_members, read_table
+from .common import member_days, snapshot_from
+from .features import store_features
 
 REJECTIONS_KIND = "export_rejections"
 EXPORT_CHECKINS_TABLE = "export_checkins"
+MERGED_ROSTER_TABLE = "merged_roster"
 
 
-def _report_rejections(spark: SparkSession, data_dir: str, rejected: DataFrame, kind: str) -> None:
-    """Write the rejected files and their reasons to the store's rejections table."""
-    store = SnapshotStore.for_source(spark, data_dir)
-    rejected.withColumn("export_kind", F.lit(kind)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("export_kind").parquet(store.path(REJECTIONS_KIND))
+def report_rejections(store: SnapshotStore, rejected: DataFrame, kind: str) -> None:
+    """Write the files rejected now, with their reasons, in place of the last report on this kind of file."""
+    store.replace_table(f"{REJECTIONS_KIND}_{kind}", rejected)
+
+
+def typed_checkins(rows: DataFrame, config: ChurnConfig) -> DataFrame:
+    """Clean check-ins from conformed attendance rows."""
+    ts = parse_checkin_time(F.col("class_ts"))
+    typed = rows.filter(~is_blank(F.col("member_id"))).select(
+        "file_name",
+        "line_no",
+        "member_id",
+        clamp_to_day(ts, config.clock()).alias("class_ts"),
+        F.coalesce(F.col("class_type"), F.lit(config.default_class_type)).alias("class_type"),
+    )
+    return typed.filter(F.col("class_ts").isNotNull())
 
 
 def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,33 +60,43 @@ def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rejected = ops.conform_attendance_files(read_table(spark, data_dir, "export_lines"))
-    _report_rejections(spark, data_dir, rejected, "attendance")
+    report_rejections(SnapshotStore.for_source(spark, data_dir), rejected, "attendance")
     return rows
 
 
 def conform_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rejected = ops.conform_roster_files(read_table(spark, data_dir, "export_lines"))
-    _report_rejections(spark, data_dir, rejected, "members")
+    report_rejections(SnapshotStore.for_source(spark, data_dir), rejected, "members")
     return rows
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Typed, cleaned check-ins from the attendance export files, written to the store."""
-    rows, rejected = ops.conform_attendance_files(read_table(spark, data_dir, "export_lines"))
-    _report_rejections(spark, data_dir, rejected, "attendance")
-    ts = parse_checkin_time(F.col("class_ts"))
-    typed = (
-        rows.filter(~is_blank(F.col("member_id")))
-        .select(
-            "file_name",
-            "line_no",
-            "member_id",
-            clamp_to_day(ts, config.clock()).alias("class_ts"),
-            F.coalesce(F.col("class_type"), F.lit(config.default_class_type)).alias("class_type"),
-        )
-        .filter(F.col("class_ts").isNotNull())
-    )
-    store = SnapshotStore.for_source(spark, data_dir)
-    target = f"{store.root}/{EXPORT_CHECKINS_TABLE}"
-    typed.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    typed = typed_checkins(conform_attendance(spark, data_dir), config)
+    return SnapshotStore.for_source(spark, data_dir).replace_table(EXPORT_CHECKINS_TABLE, typed)
+
+
+def export_roster_ingest(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """One current record per member from the roster table and the roster export files together."""
+    exported = conform_roster(spark, data_dir)
+    members = read_members(spark, data_dir)
+    firsts = first_checkins(member_days(spark, data_dir, config), "min_ts")
+    roster = current_roster(members.unionByName(exported.select(*members.columns)), None, firsts)
+    return SnapshotStore.for_source(spark, data_dir).replace_table(MERGED_ROSTER_TABLE, roster)
+
+
+def snapshot_from_csv_folder(
+    spark: SparkSession, folder: str, config: ChurnConfig = EXPORT_CONFIG, as_of: dt.date | None = None, **names: str
+) -> DataFrame:
+    """The feature snapshot of a folder of raw CSV exports, written under its date.
+
+    ``names`` may give other patterns for the attendance and the roster files than
+    ``conform_folder`` has. Rejected files are reported to the folder's store and the
+    others still count. Roster files are optional; without a check-in the job fails.
+    """
+    store = SnapshotStore.for_source(spark, folder)
+    (rows, rejected), (members, rejected_rosters) = ops.conform_folder(spark, folder, **names)
+    report_rejections(store, rejected, "attendance")
+    report_rejections(store, rejected_rosters, "members")
+    checkins = own_copy(typed_checkins(rows, config).select(*ATTENDANCE_COLUMNS))
+    return store_features(store, snapshot_from(checkins, daily_activity(checkins, config), members, config, as_of))

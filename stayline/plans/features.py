@@ -13,7 +13,7 @@ from ..functions.times import ts_lit
 from ..operators import cohorts as cohort_ops
 from ..operators import features as ops
 from ..sources.store import SnapshotStore
-from .common import Snapshot, attendance, snapshot
+from .common import Snapshot, member_days, snapshot
 from .sql_common import ASOF_CTE, ATTENDANCE_CTE, FEATURES_CTE, SNAPSHOT_CTES, with_ctes
 
 FEATURES_KIND = "features"
@@ -21,7 +21,7 @@ COHORT_KIND = "cohort_retention"
 
 
 def resolve_as_of(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    as_of = ops.resolve_as_of(attendance(spark, data_dir, config), config)
+    as_of = ops.resolve_as_of(member_days(spark, data_dir, config), config, time_col="max_ts")
     return spark.range(1).select(ts_lit(as_of).alias("as_of"))
 
 
@@ -38,7 +38,7 @@ CHECKINS_AS_OF_SQL = with_ctes(ATTENDANCE_CTE, ASOF_CTE) + "\nSELECT member_id,
 
 def _aggregates(spark: SparkSession, data_dir: str, config: ChurnConfig):
     snap = snapshot(spark, data_dir, config)
-    return ops.activity_aggregates(snap.checkins(), snap.as_of, config), snap
+    return snap.aggregates.filter(F.col("lifetime_attend") > 0), snap
 
 
 def lifetime_activity(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
@@ -104,14 +104,14 @@ ENRICH_WITH_ROSTER_SQL = _FEATURES + """
 SELECT member_id, plan_norm, status, plan_cancel_date, plan_end_date, member_since, first_name, last_name FROM features"""
 
 
-def store_features(store: SnapshotStore, snap: Snapshot) -> DataFrame:
+def store_features(store: SnapshotStore, snap: Snapshot, inputs: str | None = None) -> DataFrame:
     """Write the snapshot's features (Parquet and CSV) and, with a roster, its cohort
     retention table sorted by both months; return the feature rows."""
-    features = store.publish(FEATURES_KIND, snap.features(), snap.as_of)
+    features = store.publish(FEATURES_KIND, snap.features(), snap.as_of, inputs=inputs)
     store.write(FEATURES_KIND, features, snap.as_of, fmt="csv")
     if snap.roster is not None:
         retention = cohort_ops.cohort_retention(
-            cohort_ops.cohort_monthly_active(snap.checkins(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
+            cohort_ops.cohort_monthly_active(snap.visit_days(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
         )
         store.write(COHORT_KIND, retention, snap.as_of, fmt="csv", sort_by=["cohort_month", "attendance_month"], single_file=True)
     return features

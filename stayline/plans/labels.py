@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import cohorts as cohort_ops
 from ..operators import features as feature_ops
 from ..operators import labels as ops
-from ..sources.store import SnapshotStore
-from .common import attendance, snapshot
+from ..sources.store import SnapshotStore, own_copy
+from .common import Snapshot, snapshot
+from .features import FEATURES_KIND
 from .sql_common import ASOF_CTE, ATTENDANCE_CTE, SNAPSHOT_CTES, TRAINING_CTE, with_ctes
 
 TRAINING_KIND = "training"
+STORED_LABELS_KIND = "stored_labels"
 TRAINING_SUMMARY_KIND = "training_summary"
 LABELLED_COLUMNS = (*feature_ops.FEATURE_COLUMNS, *ops.LABEL_COLUMNS)
 
@@ -39,10 +42,7 @@ FROM features"""
 
 def labels_without_roster(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Labels built from the check-in log alone, as when no roster export exists."""
-    att = attendance(spark, data_dir, config)
-    as_of = feature_ops.resolve_as_of(att, config)
-    features = feature_ops.feature_store(att, None, as_of, config)
-    return ops.labels_without_roster(features)
+    return ops.labels_without_roster(snapshot(spark, data_dir, config, with_roster=False).features())
 
 
 LABELS_WITHOUT_ROSTER_SQL = with_ctes(ATTENDANCE_CTE, ASOF_CTE) + """
@@ -56,12 +56,17 @@ def training_rows(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPO
     return snapshot(spark, data_dir, config).training().select(*LABELLED_COLUMNS)
 
 
-def store_training(store: SnapshotStore, features: DataFrame, as_of: dt.datetime) -> DataFrame:
+def label_mode(snap: Snapshot) -> str:
+    """Whether labels come from the roster's plan dates or no roster says who has left."""
+    return ops.LABEL_MODE_ROSTER if snap.roster is not None else ops.LABEL_MODE_NO_ROSTER
+
+
+def store_training(store: SnapshotStore, features: DataFrame, as_of: dt.datetime, mode: str, inputs: str | None = None) -> DataFrame:
     """Label feature rows, write them under their date with a one-row summary
     (positive rate, label mode), and return them."""
     rows = ops.training_frame(ops.label_features(features, as_of)).select(*LABELLED_COLUMNS)
-    training = store.publish(TRAINING_KIND, rows, as_of)
-    summary = ops.positive_rate(training).withColumn("label_mode", F.lit(ops.LABEL_MODE_ROSTER))
+    training = store.publish(TRAINING_KIND, rows, as_of, inputs=inputs)
+    summary = ops.positive_rate(training).withColumn("label_mode", F.lit(mode))
     store.write(TRAINING_SUMMARY_KIND, summary, as_of, fmt="json")
     return training
 
@@ -71,7 +76,7 @@ def make_training_frame(
 ) -> DataFrame:
     """Label the snapshot's members, staff left out, and write them under its date."""
     snap = snapshot(spark, data_dir, config, as_of)
-    return store_training(SnapshotStore.for_source(spark, data_dir), snap.features(), snap.as_of)
+    return store_training(SnapshotStore.for_source(spark, data_dir), snap.features(), snap.as_of, label_mode(snap))
 
 
 MAKE_TRAINING_FRAME_SQL = _TRAINING + "\nSELECT * FROM training"
@@ -118,3 +123,25 @@ CHURN_BY_SEGMENT_SQL = _TRAINING + """
 SELECT tenure_bucket, plan_norm, CAST(count(*) AS BIGINT) AS members, CAST(sum(churned) AS BIGINT) AS churned,
   sum(churned) / count(*) AS churn_rate
 FROM training GROUP BY 1, 2"""
+
+
+STORED_LABEL_COLUMNS = ("snapshot_as_of", "member_id", "plan_norm", "status", "plan_cancel_date", "plan_end_date", *ops.LABEL_COLUMNS)
+
+
+def label_stored_snapshots(spark: SparkSession, data_dir: str, store: SnapshotStore, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """Label every feature snapshot in ``store`` against its own date, and write the rows under these dates.
+
+    Snapshots may differ in their columns; those that lack what labels need take it
+    from the current roster.
+    """
+    alike: dict[str, list[str]] = {}
+    for date, version in store.versions(FEATURES_KIND).items():
+        alike.setdefault(version.schema.simpleString(), []).append(date)
+    roster = own_copy(snapshot(spark, data_dir, config).roster)
+    labelled = [
+        ops.training_frame(ops.label_features(ops.label_inputs(store.read(FEATURES_KIND, dates=dates), roster))).select(*STORED_LABEL_COLUMNS)
+        for dates in alike.values()
+    ]
+    dates = [dt.date.fromisoformat(date) for own in alike.values() for date in own]
+    store.write_dates(STORED_LABELS_KIND, reduce(DataFrame.unionByName, labelled), F.col("snapshot_as_of"), dates)
+    return store.read(STORED_LABELS_KIND).select(*STORED_LABEL_COLUMNS)

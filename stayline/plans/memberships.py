@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ..config import BACKFILL_LAST_MONTH, EXPORT_CONFIG, ChurnConfig
 from ..functions.labels import PLAN_LABELS, TENURE_BANDS, TENURE_TOP_BAND
 from ..operators import memberships as ops
-from ..operators.cleaning import current_roster
+from ..operators.cleaning import current_roster, first_checkins
 from ..sources.tables import read_members
 from .backfill import backfill_feature_snapshots, stacked_training_snapshots
-from .common import attendance
+from .common import member_days
 
 FORECAST_DAYS = 30
 FORWARD_COLUMNS = (
@@ -26,7 +26,7 @@ DRIFT_NUMBERS = (
 
 
 def _roster(spark: SparkSession, data_dir: str, config: ChurnConfig) -> DataFrame:
-    return current_roster(read_members(spark, data_dir), attendance(spark, data_dir, config))
+    return current_roster(read_members(spark, data_dir), None, first_checkins(member_days(spark, data_dir, config), "min_ts"))
 
 
 def monthly_membership_flow(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:

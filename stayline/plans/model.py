@@ -14,12 +14,13 @@ from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import labels as label_ops
 from ..operators import model as ops
 from ..operators import ranking
-from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy, path_exists
+from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy
 from . import labels as label_plans
-from .common import snapshot
+from .common import Snapshot, snapshot
 from .metrics import RUN_KIND, run_record
 
 MODEL_KIND = "model"
+MODEL_FORMAT = "mllib"
 IMPORTANCE_KIND = "feature_importance"
 TUNING_KIND = "model_tuning"
 ROWS_PER_TASK = 50_000
@@ -42,40 +43,24 @@ def one_hot_encode(spark: SparkSession, data_dir: str, config: ChurnConfig = EXP
     return out.select("member_id", *[f"{c}_onehot" for c in config.categorical_inputs])
 
 
-def _model_path(store: SnapshotStore, as_of: dt.datetime, tag: str) -> str:
-    return f"{store.path(MODEL_KIND, 'mllib')}/snapshot_date={date_text(as_of)}/{tag}"
-
-
-def _few_tasks(rows: DataFrame, count: int) -> DataFrame:
+def few_tasks(rows: DataFrame, count: int) -> DataFrame:
     """``rows`` in as many partitions as their number needs: boosting runs many short jobs over them."""
     return own_copy(rows.repartition(max(1, count // ROWS_PER_TASK)))
 
 
-def _train(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[DataFrame, PipelineModel | None, dt.datetime]:
-    """Fit the snapshot's model and store it with its run record and importances."""
-    snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    labelled = label_plans.store_training(store, snap.features(), snap.as_of)
-    trained_on = date_text(snap.as_of)
-    check = label_ops.trainability(labelled).first()
-    if not check["trainable"]:
-        record = label_ops.positive_rate(labelled).select(
-            F.lit(config.model_type).alias("model_type"),
-            F.lit(trained_on).alias("trained_on"),
-            F.col("training_rows").alias("n_samples"),
-            "positive_rate",
-            *[F.lit(None).cast("double").alias(c) for c in ("pr_auc", "precision_at_top_share", "recall_at_top_share")],
-        )
-        return store.publish(RUN_KIND, record, snap.as_of, fmt="json"), None, snap.as_of
+def store_model(store: SnapshotStore, kind: str, model: PipelineModel, as_of: dt.datetime, inputs: str) -> None:
+    """Save a fitted model in a folder of its own, then make it the current one of its date."""
+    run = store.new_run(kind, MODEL_FORMAT)
+    model.write().save(f"{run}/snapshot_date={date_text(as_of)}")
+    store.commit(run, [date_text(as_of)], inputs)
+
 
-    rows = _few_tasks(_split_rows(labelled, config), check["rows"])
+def _fit(store: SnapshotStore, rows: DataFrame, as_of: dt.datetime, config: ChurnConfig, inputs: str) -> PipelineModel:
+    """Fit and store the model of split, labelled rows."""
     train = rows.filter(~F.col("holdout"))
     model = ops.churn_pipeline(train, config).fit(train)
-    model.write().overwrite().save(_model_path(store, snap.as_of, inputs_tag(spark, data_dir, config)))
-    holdout = ops.churn_probability(model, rows.filter(F.col("holdout"))).select("member_id", "score", "churned")
-    record = store.publish(RUN_KIND, run_record(labelled, own_copy(holdout), config, trained_on), snap.as_of, fmt="json")
-    store.write(IMPORTANCE_KIND, _importance_rows(spark, model, config), snap.as_of, fmt="csv", single_file=True)
-    return record, model, snap.as_of
+    store_model(store, MODEL_KIND, model, as_of, inputs)
+    return model
 
 
 def _importance_rows(spark: SparkSession, model: PipelineModel | None, config: ChurnConfig) -> DataFrame:
@@ -90,23 +75,46 @@ def train_gradient_boosted_model(spark: SparkSession, data_dir: str, config: Chu
     metrics are null. Otherwise the fitted pipeline, the run record (JSON) and
     per-column importances are written under the snapshot date.
     """
-    return _train(spark, data_dir, config)[0]
+    snap = snapshot(spark, data_dir, config)
+    store = SnapshotStore.for_source(spark, data_dir)
+    labelled = label_plans.store_training(store, snap.features(), snap.as_of, label_plans.label_mode(snap))
+    trained_on = date_text(snap.as_of)
+    check = label_ops.trainability(labelled).first()
+    if not check["trainable"]:
+        record = label_ops.positive_rate(labelled).select(
+            F.lit(config.model_type).alias("model_type"),
+            F.lit(trained_on).alias("trained_on"),
+            F.col("training_rows").alias("n_samples"),
+            "positive_rate",
+            *[F.lit(None).cast("double").alias(c) for c in ("pr_auc", "precision_at_top_share", "recall_at_top_share")],
+        )
+        return store.publish(RUN_KIND, record, snap.as_of, fmt="json")
+    rows = few_tasks(_split_rows(labelled, config), check["rows"])
+    model = _fit(store, rows, snap.as_of, config, inputs_tag(spark, data_dir, config))
+    holdout = ops.churn_probability(model, rows.filter(F.col("holdout"))).select("member_id", "score", "churned")
+    store.write(IMPORTANCE_KIND, _importance_rows(spark, model, config), snap.as_of, fmt="csv", single_file=True)
+    return store.publish(RUN_KIND, run_record(labelled, own_copy(holdout), config, trained_on), snap.as_of, fmt="json")
 
 
-def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel | None, dt.datetime]:
+def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel | None, Snapshot]:
     """The model stored for the same inputs and settings, fitting it first when there
     is none; None where the labels cannot train one."""
-    as_of = snapshot(spark, data_dir, config).as_of
-    path = _model_path(SnapshotStore.for_source(spark, data_dir), as_of, inputs_tag(spark, data_dir, config))
-    if path_exists(spark, f"{path}/metadata/_SUCCESS") and path_exists(spark, f"{path}/stages"):
-        return PipelineModel.load(path), as_of
-    return _train(spark, data_dir, config)[1:]
+    snap, store = snapshot(spark, data_dir, config), SnapshotStore.for_source(spark, data_dir)
+    inputs = inputs_tag(spark, data_dir, config)
+    stored = store.versions(MODEL_KIND, MODEL_FORMAT).get(date_text(snap.as_of))
+    if stored and stored.inputs == inputs:
+        return PipelineModel.load(stored.path), snap
+    labelled = own_copy(snap.training())
+    check = label_ops.trainability(labelled).first()
+    if not check["trainable"]:
+        return None, snap
+    return _fit(store, few_tasks(_split_rows(labelled, config), check["rows"]), snap.as_of, config, inputs), snap
 
 
 def score_members(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Churn probability for every labelled member from the snapshot's model; null without one."""
-    model, _ = _fitted_model(spark, data_dir, config)
-    rows = _split_rows(snapshot(spark, data_dir, config).training(), config)
+    model, snap = _fitted_model(spark, data_dir, config)
+    rows = _split_rows(snap.training(), config)
     scored = ops.churn_probability(model, rows) if model else rows.withColumn("score", F.lit(None).cast("double"))
     return scored.select("member_id", "holdout", "score")
 
@@ -133,7 +141,7 @@ def tune_churn_model(spark: SparkSession, data_dir: str, config: ChurnConfig = E
     folds = labelled.withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(config.seed), F.col("member_id")), F.lit(TUNING_FOLDS)).cast("int")
     )
-    folds = _few_tasks(folds, folds.count())
+    folds = few_tasks(folds, folds.count())
     pipeline = ops.churn_pipeline(folds, config)
     gbt = pipeline.getStages()[-1]
     grid = ParamGridBuilder()

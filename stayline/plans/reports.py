@@ -10,7 +10,7 @@ from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import cohorts as cohort_ops
 from ..operators import reports as ops
 from ..sources.published import latest_run_record, snapshot_or_latest
-from ..sources.store import SnapshotStore, date_text
+from ..sources.store import SnapshotStore, date_text, inputs_tag
 from ..sources.tables import read_table
 from . import features as feature_plans
 from . import labels as label_plans
@@ -18,8 +18,6 @@ from . import outreach as outreach_plans
 from .common import scores, snapshot
 from .sql_common import SNAPSHOT_CTES, TRAINING_CTE, with_ctes
 
-COHORT_SCHEMA = "cohort_month string, attendance_month string, retained_members bigint, total_members bigint, retention_rate double"
-DASHBOARD_KINDS = ("tenure_distribution", "plan_mix", "shortlist_view", "top_drivers", "cohort_matrix")
 
 
 def _requested(config: ChurnConfig) -> dt.date:
@@ -91,17 +89,27 @@ SELECT '2024-09-28' AS snapshot_date, (SELECT avg(churned) FROM training) AS pos
   (SELECT recall_at_top_share FROM ({SCAN_MODEL_METADATA_SQL})) AS recall_at_top_share"""
 
 
+def newest_features(store: SnapshotStore) -> DataFrame:
+    """The newest stored feature snapshot, all columns as written."""
+    return store.read_latest(feature_plans.FEATURES_KIND)
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Refresh the dashboard tables for the newest snapshot.
 
-    Builds the features once and derives the labelled rows and the shortlist from
-    them, writes tenure_distribution, plan_mix, shortlist_view, top_drivers and
+    Loads the newest stored feature and labelled snapshots, building them first
+    where the inputs or settings have changed since. Derives the shortlist from the features,
+    writes tenure_distribution, plan_mix, shortlist_view, top_drivers and
     cohort_matrix under the same date, and returns the headline KPI row.
     """
     snap = snapshot(spark, data_dir, config)
-    store = SnapshotStore.for_source(spark, data_dir)
-    features = feature_plans.store_features(store, snap)
-    labelled = label_plans.store_training(store, features, snap.as_of)
+    store, date = SnapshotStore.for_source(spark, data_dir), date_text(snap.as_of)
+    inputs = inputs_tag(spark, data_dir, config)
+    stored = [store.versions(kind).get(date) for kind in (feature_plans.FEATURES_KIND, label_plans.TRAINING_KIND)]
+    if any(version is None or version.inputs != inputs for version in stored):
+        built = feature_plans.store_features(store, snap, inputs)
+        label_plans.store_training(store, built, snap.as_of, label_plans.label_mode(snap), inputs)
+    features, labelled = newest_features(store), store.read_latest(label_plans.TRAINING_KIND)
     shortlist = outreach_plans.store_shortlist(store, features, scores(spark, data_dir), snap.as_of, config)
     tables = {
         "tenure_distribution": ops.value_counts(features, "tenure_bucket"),
@@ -110,13 +118,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, config: ChurnConfig =
         "top_drivers": ops.top_drivers(snapshot_or_latest(read_table(spark, data_dir, "importance_snapshots"), snap.as_of.date())),
     }
     if snap.roster is not None:
-        retention = store.read_date(
-            feature_plans.COHORT_KIND, snap.as_of, fmt="csv", schema=COHORT_SCHEMA + ", snapshot_date string"
-        ).drop("snapshot_date")
-        tables["cohort_matrix"] = cohort_ops.cohort_matrix(retention)
+        tables["cohort_matrix"] = cohort_ops.cohort_matrix(store.read_date(feature_plans.COHORT_KIND, snap.as_of, fmt="csv"))
     for kind, table in tables.items():
         store.write(kind, table, snap.as_of)
-    return ops.snapshot_kpis(labelled, scan_model_metadata(spark, data_dir), date_text(snap.as_of) if snap.has_checkins else None)
+    return ops.snapshot_kpis(labelled, scan_model_metadata(spark, data_dir), date if snap.has_checkins else None)
 
 
 REFRESH_DASHBOARD_SQL = SNAPSHOT_KPIS_SQL

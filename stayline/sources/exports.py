@@ -1,4 +1,4 @@
-"""Raw CSV export files, landed line by line (``file_name``, ``line_no``, ``line``).
+"""Raw CSV export files, in a folder or landed line by line (``file_name``, ``line_no``, ``line``).
 
 Every file carries its own header, so column positions differ per file. The
 header lines (one per file) are resolved to target positions by a small
@@ -13,7 +13,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,25 +119,58 @@ def _fields(line: Column, width: int) -> Column:
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
-def conform_exports(lines: DataFrame, prefix: str, resolve, targets: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+def conform(headers: DataFrame, data: DataFrame, resolve, targets: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Rows of the accepted files with the targets as verbatim text, and the
-    rejected files with their reasons."""
-    files = lines.filter(F.col("file_name").startswith(prefix))
-    header_lines = files.filter(F.col("line_no") == 1)
-    width = header_lines.select(
-        F.max(F.size(F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1)))
-    ).first()[0] or 1
-    headers = header_lines.select("file_name", _fields(F.col("line"), width).alias("names")).select(
-        "file_name", _resolver_udf(resolve, targets)(F.col("names")).alias("h")
-    ).select("file_name", "h.*")
-    rejected = headers.filter(F.col("problem").isNotNull()).select("file_name", "problem")
-    accepted = headers.filter(F.col("problem").isNull()).drop("problem")
-    data = files.filter((F.col("line_no") > 1) & (strip_ws(F.coalesce(F.col("line"), F.lit(""))) != ""))
-    parts = data.select("file_name", "line_no", _fields(F.col("line"), width).alias("fields")).join(accepted, "file_name")
+    rejected files with their reasons.
+
+    Both tables have ``file_name``, ``line_no`` and ``line``; ``headers`` has one line
+    per file, which ``data`` may repeat under the same number.
+    """
+    width = headers.select(F.max(F.size(F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1)))).first()[0] or 1
+    resolved = headers.select(
+        "file_name", F.col("line_no").alias("header_no"), _resolver_udf(resolve, targets)(_fields(F.col("line"), width)).alias("h")
+    ).select("file_name", "header_no", "h.*")
+    rejected = resolved.filter(F.col("problem").isNotNull()).select("file_name", "problem")
+    accepted = resolved.filter(F.col("problem").isNull()).drop("problem")
+    filled = data.filter(strip_ws(F.coalesce(F.col("line"), F.lit(""))) != "")
+    parts = filled.select("file_name", "line_no", _fields(F.col("line"), width).alias("fields")).join(accepted, "file_name")
     picked = [
         missing_to_null(F.when(F.col(t).isNotNull(), F.element_at("fields", F.col(t) + 1))).alias(t) for t in targets
     ]
-    return parts.select("file_name", F.col("line_no").cast("bigint"), *picked), rejected
+    rows = parts.filter(F.col("line_no") != F.col("header_no"))
+    return rows.select("file_name", F.col("line_no").cast("bigint"), *picked), rejected
+
+
+def conform_exports(lines: DataFrame, prefix: str, resolve, targets: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """``conform`` for landed lines: line 1 of each file is its header."""
+    files = lines.filter(F.col("file_name").startswith(prefix))
+    return conform(files.filter(F.col("line_no") == 1), files, resolve, targets)
+
+
+def folder_lines(spark: SparkSession, folder: str, names: str) -> tuple[DataFrame, DataFrame]:
+    """Header lines and all lines of the text files in ``folder`` whose names match the pattern ``names``.
+
+    ``line_no`` only tells lines apart and puts a file's header first: large files
+    are read in blocks, side by side.
+    """
+    lines = spark.read.option("pathGlobFilter", names).text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    first = lines.filter("block = 0").groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    return first.select("file_name", "first.*"), lines.drop("block")
+
+
+def conform_folder(
+    spark: SparkSession, folder: str, attendance_names: str = "attendance_*", roster_names: str = "members_*"
+) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """``conform`` for a folder of CSV files: the attendance files' result and the roster files'."""
+    return (
+        conform(*folder_lines(spark, folder, attendance_names), resolve_attendance_header, ATTENDANCE_TARGETS),
+        conform(*folder_lines(spark, folder, roster_names), resolve_roster_header, ROSTER_TARGETS),
+    )
 
 
 def conform_attendance_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from stayline.config import ChurnConfig
+from stayline.operators import ranking
 from stayline.operators.ranking import average_precision, class_quotas, stratified_split, top_share_metrics
 
 TEN = [(0.9, 1), (0.8, 0), (0.8, 1), (0.7, 0), (0.6, 1), (0.5, 0), (0.4, 0), (0.3, 0), (0.2, 0), (0.1, 0)]
@@ -87,3 +88,19 @@ def test_split_exact_and_stable(spark):
         ranked = sorted((hashlib.md5(f"42:{m}".encode()).hexdigest(), m) for m, y in members if y == c)
         chosen = {m for _, m in ranked[: quotas[c]]}
         assert {m for m, y in members if y == c and got[m]} == chosen
+
+
+def test_many_rankings_in_one_job_match_single_ones(spark, monkeypatch):
+    rows = [(d, (i * 7 % 23) / 23, int(i * (d + 3) % 5 == 0)) for d in range(4) for i in range(10 + 30 * d)]
+    scored = spark.createDataFrame(rows, "day int, score double, churned int")
+    for per_bucket in (ranking.SCORES_PER_BUCKET, 3):
+        monkeypatch.setattr(ranking, "SCORES_PER_BUCKET", per_bucket)
+        for r in ranking.metrics_by(scored, 0.2, "day").collect():
+            own = sorted((s, c) for d, s, c in rows if d == r.day)
+            cut = sorted((s for s, _ in own), reverse=True)[max(int(len(own) * 0.2), 1) - 1]
+            flagged, positives = [c for s, c in own if s >= cut], sum(c for _, c in own)
+            steps = {s: [c for t, c in own if t >= s] for s, _ in own}
+            precision = sum(c * sum(steps[s]) / len(steps[s]) for s, c in own) / positives
+            assert (r.rows, r.positives) == (len(own), positives)
+            assert r.average_precision == pytest.approx(precision)
+            assert (r.precision_at_top_share, r.recall_at_top_share) == (sum(flagged) / len(flagged), sum(flagged) / positives)

@@ -56,8 +56,7 @@ def test_rerun_without_rows_replaces_the_shortlist(spark, fresh_store, folder):
     assert outreach.publish_outreach(spark, folder).count() > 0
     write_tables(spark, folder, scores=[("nobody", 0.5)])
     assert outreach.publish_outreach(spark, folder).count() == 0
-    files = SnapshotStore.for_source(spark, folder).path(outreach.OUTREACH_KIND, "csv")
-    assert spark.read.schema("member_id string").option("header", "true").csv(files).count() == 0
+    assert SnapshotStore.for_source(spark, folder).read(outreach.OUTREACH_KIND, "csv").count() == 0
 
 
 def test_outputs_follow_new_checkins(spark, fresh_store, folder):
@@ -75,8 +74,7 @@ def test_outputs_follow_new_checkins(spark, fresh_store, folder):
 def test_ids_keep_outer_spaces_in_the_csv_copy(spark, fresh_store, folder):
     write_tables(spark, folder, [(" 007", "2024-09-01 09:00:00", "CrossFit"), ("007", "2024-09-28 09:00:00", "CrossFit"), ("007", "2024-09-02 09:00:00", "CrossFit")], BOUNDARY_ROSTER)
     assert {r.member_id for r in features.generate_feature_store(spark, folder).collect()} == {" 007", "007"}
-    files = SnapshotStore.for_source(spark, folder).path(features.FEATURES_KIND, "csv")
-    stored = spark.read.option("header", "true").csv(files)
+    stored = SnapshotStore.for_source(spark, folder).read(features.FEATURES_KIND, "csv")
     assert {r.member_id for r in stored.collect()} == {" 007", "007"}
 
 
