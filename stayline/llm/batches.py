@@ -10,11 +10,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text that one numpy step works on; longer single texts form their own step.
 STEP_BYTES = 1 << 20
+# Bits of a map of hashed values.
+MAP_BITS = 1 << 26
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class HashMap:
+    """A bitmap of hashed values: false hits happen, misses don't."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __contains__(self, place: int) -> bool:
+        return bool(self.bits[place >> 3] >> (place & 7) & 1)
+
+    def has(self, places: np.ndarray) -> np.ndarray:
+        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def hash_map(places: DataFrame) -> Broadcast:
+    """The broadcast ``HashMap`` of a table's ``place`` column, numbers below ``MAP_BITS``; its size doesn't depend on their count."""
+    at = F.col("place") + 1
+    parts = places.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, own in parts.collect():
+        bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
+    return places.sparkSession.sparkContext.broadcast(HashMap(bits))
+
+
 def bounded_sample(rows: DataFrame, limit: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``limit`` rows, the first in the order of their ids' hashes: the same ones in every run."""
     return rows.orderBy(F.xxhash64(id_col), id_col).limit(limit)

@@ -7,8 +7,9 @@ a hashed bitmap of fixed size; a false hit costs a row that the final counts dro
 
 A task counts in a burst trie: a shallow trie over word numbers whose leaves are
 hash tables of the words that follow. A table that grows too large bursts into one
-table per next word. When the trie is full, its largest subtrees leave it as one
-sorted run. Spark deals the runs by the phrases' first words and merges them there.
+table per next word. When the trie is full, its largest subtrees leave it as sorted,
+compressed runs. Spark brings the runs together by the phrases' first words, where they
+are merged.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .batches import cut_lineage, steps, texts_of
+from .batches import MAP_BITS, HashMap, cut_lineage, hash_map, steps, texts_of
 
 LONGEST = 5
 MIN_COUNT = 100
@@ -34,19 +35,21 @@ NO_LANG = "und"
 BREAK = b"\xff"
 _lower = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
 PIECES = _lower.translate(bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK * 10 + b" "))
-# Bits of the map of frequent words or pairs.
-MAP_BITS = 1 << 26
 # Phrases, and different words, that a task holds before it hands counts on.
 HELD_PHRASES = 600_000
 HELD_WORDS = 400_000
 # Entries of one hash table before it bursts, and how many words deep the trie may grow.
 BURST = 4096
 DEPTH = 2
-# Phrases are merged where their first so many words are dealt to.
-PREFIX_WORDS = 3
+# Parts that each language's phrases are merged in, for every partition of the input.
+PARTS = 4
+# A word's phrases go to so many parts, by their second word, as some words start very many phrases.
+PARTS_OF_WORD = 16
+# Phrases that a merging task gathers before it sums them.
+MERGED_PHRASES = 1_000_000
 # Candidates of one language that one task ranks.
 RANKED_ROWS = 200_000
-COUNTS = "lang string, phrase string, f long"
+RUNS = "lang string, part long, size long, bytes long, run binary"
 # Decimals of 38 digits hold these products exactly.
 SCORE = """CAST(a AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(19, 0)) * 1000
     DIV (CAST(l AS DECIMAL(19, 0)) * CAST(r AS DECIMAL(19, 0)))"""
@@ -66,12 +69,45 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
         yield from texts.items()
 
 
-def _batch(lang: str, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, counts], names=["lang", "phrase", "f"])
+def packed_runs(lang: str, parts: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """One compressed run of sorted phrases and their counts for every part."""
+    order = np.lexsort((pc.rank(phrases).to_numpy(), parts))
+    parts, phrases, counts = parts[order], phrases.take(pa.array(order)), counts[order]
+    starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]) if len(parts) else parts
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(parts)].astype(np.int32)), phrases)
+    texts = [text.as_buffer().to_pybytes() for text in pc.binary_join(lists, "\n")]
+    data = [n.astype("<i8").tobytes() + text for n, text in zip(np.split(counts, starts[1:]), texts)]
+    runs = [pa.compress(own, "zstd", asbytes=True) for own in data]
+    sizes = pa.array(np.diff(np.r_[starts, len(parts)]))
+    columns = [pa.array([lang] * len(runs), pa.string()), pa.array(parts[starts]), sizes, pa.array(map(len, data), pa.int64()), pa.array(runs, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "part", "size", "bytes", "run"])
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Partial counts of single words; the empty phrase counts all words of a language."""
+def merged(runs: DataFrame, least: int) -> DataFrame:
+    """Whole counts of the phrases in ``runs``, where they reach ``least``."""
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        held = pa.table({"phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})
+        new = [held]
+        for size, length, run in zip(*(rows[name].to_pylist() for name in ("size", "bytes", "run"))):
+            data = pa.decompress(run, length, "zstd", asbytes=True)
+            phrases = pc.split_pattern(pa.scalar(data[8 * size :].decode()), "\n").values
+            new.append(pa.table({"phrase": phrases, "f": np.frombuffer(data, "<i8", size)}))
+            if sum(map(len, new[1:])) > max(MERGED_PHRASES, len(new[0])):
+                new = [_summed(new)]
+        held = _summed(new)
+        held = held.filter(pc.greater_equal(held["f"], least))
+        return held.add_column(0, "lang", pa.array([key[0].as_py()] * len(held), pa.string()))
+
+    return cut_lineage(runs.groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, f long"))
+
+
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tables).group_by("phrase").aggregate([("f", "sum")]).rename_columns(["phrase", "f"])
+
+
+def count_words(texts: DataFrame, parts: int) -> DataFrame:
+    """Runs of counted single words; the empty phrase counts all words of a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter[bytes]] = {}
@@ -80,7 +116,8 @@ def count_words(texts: DataFrame) -> DataFrame:
             for lang, counts in held.items():
                 del counts[BREAK]
                 counts[b""] = counts.total()
-                yield _batch(lang, pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64()))
+                dealt = np.fromiter((word_code(lang, word) % parts for word in counts), np.int64, len(counts))
+                yield packed_runs(lang, dealt, pa.array(counts, pa.binary()).cast(pa.string()), np.fromiter(counts.values(), np.int64, len(counts)))
             held.clear()
 
         for batch in batches:
@@ -90,20 +127,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                     yield from spill()
         yield from spill()
 
-    return texts.mapInArrow(count, COUNTS)
-
-
-class HashMap:
-    """A bitmap of hashed words or word pairs: false hits happen, misses don't."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def __contains__(self, place: int) -> bool:
-        return bool(self.bits[place >> 3] >> (place & 7) & 1)
-
-    def has(self, places: np.ndarray) -> np.ndarray:
-        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+    return texts.mapInArrow(count, RUNS)
 
 
 def word_code(lang: str, word: bytes) -> int:
@@ -123,13 +147,7 @@ def map_of(frequent: DataFrame, pairs: bool) -> Broadcast:
             codes = np.array(words, np.int64).reshape(len(words), 1 + pairs)
             yield pa.RecordBatch.from_arrays([pa.array(pair_codes(*codes.T) if pairs else codes[:, 0])], names=["place"])
 
-    at = F.col("place") + 1
-    rows = frequent.select("lang", "phrase").mapInArrow(places, "place long")
-    parts = rows.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    bits = np.zeros(MAP_BITS // 8, np.uint8)
-    for part, own in parts.collect():
-        bits[(part - 1) * len(own) : part * len(own)] = np.frombuffer(own, np.uint8)
-    return frequent.sparkSession.sparkContext.broadcast(HashMap(bits))
+    return hash_map(frequent.select("lang", "phrase").mapInArrow(places, "place long"))
 
 
 class Node(dict):
@@ -200,8 +218,8 @@ class PhraseTrie:
 class LangCounter:
     """The trie of one language, with numbers for its frequent words; 0 stands for all others."""
 
-    def __init__(self, lang: str, words: HashMap, pairs: HashMap | None):
-        self.lang, self.frequent, self.pairs, self.trie = lang, words, pairs, PhraseTrie()
+    def __init__(self, lang: str, parts: int, words: HashMap, pairs: HashMap | None):
+        self.lang, self.parts, self.frequent, self.pairs, self.trie = lang, parts, words, pairs, PhraseTrie()
         self._forget()
 
     def _forget(self) -> None:
@@ -236,28 +254,29 @@ class LangCounter:
             self.trie.add(data[i : i + width] for i in range(0, len(data), width))
 
     def spill(self, least: int) -> Iterator[pa.RecordBatch]:
-        """At least ``least`` phrases as one sorted run."""
+        """At least ``least`` phrases as sorted runs."""
         phrases, counts = self.trie.take(least)
         if phrases:
-            words = pa.array(self.words, pa.binary()).cast(pa.string())
-            sizes = np.array([len(phrase) for phrase in phrases]) // WORD_BYTES
-            numbers = pa.array(np.frombuffer(b"".join(phrases), ">u4").astype(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), words.take(numbers))
-            run = _batch(self.lang, pc.binary_join(lists, " "), pa.array(counts, pa.int64()))
-            yield run.take(pc.sort_indices(run.column(1)))
+            words, codes = pa.array(self.words, pa.binary()).cast(pa.string()), np.array(self.codes, np.int64)
+            ends = np.cumsum([len(phrase) for phrase in phrases]) // WORD_BYTES
+            numbers = np.frombuffer(b"".join(phrases), ">u4").astype(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), words.take(pa.array(numbers)))
+            starts = np.r_[0, ends[:-1]]
+            dealt = (codes[numbers[starts]] + codes[numbers[starts + 1]] % PARTS_OF_WORD) % self.parts
+            yield packed_runs(self.lang, dealt, pc.binary_join(lists, " "), np.array(counts, np.int64))
         if not self.trie.held:
             self._forget()
 
 
-def count_phrases(texts: DataFrame, sizes: tuple[int, ...], words: Broadcast, pairs: Broadcast | None = None) -> DataFrame:
-    """Partial counts of the phrases of ``sizes`` words whose words, and pairs where given, may be frequent."""
+def count_phrases(texts: DataFrame, parts: int, sizes: tuple[int, ...], words: Broadcast, pairs: Broadcast | None = None) -> DataFrame:
+    """Runs of counted phrases of ``sizes`` words whose words, and pairs where given, may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, LangCounter] = {}
         for batch in batches:
             for lang, own in _by_lang(batch):
                 if lang not in counters:
-                    counters[lang] = LangCounter(lang, words.value, pairs and pairs.value)
+                    counters[lang] = LangCounter(lang, parts, words.value, pairs and pairs.value)
                 counter = counters[lang]
                 counter.add(split_words(own), sizes)
                 if len(counter.numbers) > HELD_WORDS:
@@ -267,14 +286,7 @@ def count_phrases(texts: DataFrame, sizes: tuple[int, ...], words: Broadcast, pa
         for counter in counters.values():
             yield from counter.spill(counter.trie.held)
 
-    return texts.mapInArrow(count, COUNTS)
-
-
-def merged(runs: DataFrame, least: int) -> DataFrame:
-    """Whole counts of the phrases in ``runs``, where they reach ``least``."""
-    dealt = runs.withColumn("prefix", F.substring_index("phrase", " ", PREFIX_WORDS)).repartition("lang", "prefix")
-    counts = dealt.groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f"))
-    return cut_lineage(counts.filter(F.col("f") >= least).select("lang", "phrase", "f"))
+    return texts.mapInArrow(count, RUNS)
 
 
 def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
@@ -282,10 +294,11 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
 
     The empty phrase stands for all words of a language.
     """
-    singles = merged(count_words(texts), least)
+    parts = PARTS * texts.rdd.getNumPartitions()
+    singles = merged(count_words(texts, parts), least)
     words = map_of(singles.filter("phrase != ''"), pairs=False)
-    found = merged(count_phrases(texts, (2,), words), least)
-    longer = merged(count_phrases(texts, tuple(range(3, longest + 1)), words, map_of(found, pairs=True)), least)
+    found = merged(count_phrases(texts, parts, (2,), words), least)
+    longer = merged(count_phrases(texts, parts, tuple(range(3, longest + 1)), words, map_of(found, pairs=True)), least)
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return singles.union(found).union(longer).withColumn("size", size)
 
@@ -296,12 +309,11 @@ def words_of(phrase: str, n: Column) -> Column:
 
 
 def best_by_lang(rows: DataFrame, top: int) -> DataFrame:
-    """The first ``top`` rows of every language with their ``rank``; a language is ranked in parts first."""
+    """The first ``top`` rows of every language with their ``rank``, chosen within each ``part`` of it first."""
     order = (F.desc("score"), F.desc("a"), F.asc("phrase"))
-    parts = -(-rows.count() // RANKED_ROWS) or 1
-    part = F.pmod(F.xxhash64("phrase"), F.lit(parts))
-    ahead = rows.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
-    return ahead.filter(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
+    for keys in (("lang", "part"), ("lang",)):
+        rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("rank") <= top)
+    return rows
 
 
 def find_collocations(
@@ -324,12 +336,16 @@ def find_collocations(
     inner = F.explode(F.array(words_of("phrase", size - 1), words_of("phrase", 1 - size)))
     around = phrases.filter("size > 2").select("lang", inner.alias("phrase"), "f").groupBy("lang", "phrase").agg(F.max("f").alias("around"))
     kept = phrases.filter("size > 1").join(around, ["lang", "phrase"], "left").filter("around IS NULL OR around < f").drop("around")
-    cuts = kept.withColumn("cut", F.explode(F.sequence(F.lit(1), size - 1)))
+    kept = cut_lineage(kept)
+    # Most phrases may be of one language, so each language's are dealt to several parts.
+    parts = -(-kept.count() // RANKED_ROWS) or 1
+    kept = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    total = phrases.filter("size = 0").select("lang", F.col("f").alias("n"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    cuts = kept.join(total, ["lang", "part"]).withColumn("cut", F.explode(F.sequence(F.lit(1), size - 1)))
     cuts = cuts.withColumn("first", words_of("phrase", F.col("cut"))).withColumn("rest", words_of("phrase", F.col("cut") - size))
     left = phrases.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
     right = phrases.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r"))
-    total = phrases.filter("size = 0").select("lang", F.col("f").alias("n"))
-    cuts = cuts.withColumnRenamed("f", "a").join(left, ["lang", "first"]).join(right, ["lang", "rest"]).join(total, "lang")
-    lowest = cuts.withColumn("score", F.expr(SCORE)).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
-    scored = cut_lineage(lowest.select("lang", "phrase", "a", "at.l", "at.r", "n", "at.score"))
+    cuts = cuts.withColumnRenamed("f", "a").join(left, ["lang", "first"]).join(right, ["lang", "rest"])
+    lowest = cuts.withColumn("score", F.expr(SCORE)).groupBy("lang", "part", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
+    scored = lowest.select("lang", "part", "phrase", "a", "at.l", "at.r", "n", "at.score")
     return best_by_lang(scored, top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
