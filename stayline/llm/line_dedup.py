@@ -8,7 +8,9 @@ Lines that meet under one key differ by one word at most, so each only needs to
 be compared with the earliest line there. Only lines that share their first or
 last half with another line can have such a partner, and only they are posted.
 
-Long lines may differ in more words. They are put into families by MinHash
+Long lines may differ in more words. Their few edits always leave a run of at least
+``COMMON_RUN`` words as it is, so lines that share no chosen shingle with another line
+are out at once. The others are put into families by MinHash
 signatures of their three-word shingles, as near-duplicate documents are, and the
 edit distance of whole lines decides within a family.
 """
@@ -19,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .batches import cut_lineage, steps, text_buffer
+from .batches import MAP_BITS, cut_lineage, hash_map, steps, text_buffer
 from .near_duplicates import families, least_matches, signatures_of
 from .word_arrays import BACK, BLANKS, PLACES, STEP, mix, powers, shingle_hashes, word_hashes
 
@@ -40,6 +43,10 @@ COORDINATES = 24
 # Each edit changes three shingles at most, so about three in 20 are lost on both sides.
 MATCHES = least_matches((1 - SHINGLE_WORDS / WORDS_PER_EDIT) / (1 + SHINGLE_WORDS / WORDS_PER_EDIT) - 0.02, COORDINATES)
 LINE_BREAK = 10
+# The longest run of words that two long lines within the edit bound surely share: 40 words
+# with two edits leave 38 in three runs.
+COMMON_RUN = -(-MIN_WORDS_LONG // 3)
+ANCHOR_WORDS = 5
 
 
 def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +71,57 @@ def _run(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (sums[end] - sums[start]) * powers(BACK, len(sums))[start]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """Hash of every line that isn't too short to be a repeat, half-line keys of short ones and signatures of long ones."""
+def _whole(words: np.ndarray, ends: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """A hash of every line."""
+    return mix(_run(sums, ends[:-1], ends[1:]) + np.diff(ends).astype(np.uint64))
+
+
+def anchors(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of chosen shingles, and the line of each.
+
+    The least hash of every window of shingles is chosen, so that lines with a
+    common run of ``COMMON_RUN`` words have one in common.
+    """
+    least, borders = shingle_hashes(words, ends, ANCHOR_WORDS)
+    line = np.repeat(np.arange(len(ends) - 1), np.diff(borders))
+    window, wanted = 1, COMMON_RUN - ANCHOR_WORDS + 1
+    while window < wanted and len(least) > 1:
+        step = min(window, wanted - window, len(least) - 1)
+        least, window = np.minimum(least[:-step], least[step:]), window + step
+    first, last = line[: len(least)], line[len(line) - len(least) :]
+    new = np.r_[True, (least[1:] != least[:-1]) | (first[1:] != first[:-1])][: len(least)]
+    chosen = np.flatnonzero((first == last) & new & (np.diff(ends)[first] >= MIN_WORDS_LONG))
+    return least[chosen], first[chosen]
+
+
+def _places(values: np.ndarray) -> np.ndarray:
+    """Three places of every hash in a ``HashMap``: only a value that hits all of them counts."""
+    again = mix(values + np.uint64(1))
+    return (np.stack([values, again, again >> np.uint64(32)]) % np.uint64(MAP_BITS)).astype(np.int64)
+
+
+def shared_anchors(docs: DataFrame) -> Broadcast:
+    """The map of anchors that different long lines have in common."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in steps(batch.column(0)):
+                words, ends, *_ = _line_words(batch.column(0).slice(first, last - first))
+                values, line = anchors(words, ends)
+                whole = _whole(words, ends, _sums(words))[line].astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(whole)], names=["value", "line"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_places(batch.column(0).to_numpy().view(np.uint64)).ravel())], names=["place"])
+
+    found = docs.select("text").mapInArrow(find, "value long, line int")
+    shared = found.groupBy("value").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("value")
+    return hash_map(shared.mapInArrow(places, "place long"))
+
+
+def line_table(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Hash of every line that isn't too short to be a repeat, half-line keys of short ones, and signatures of long ones with a ``shared`` anchor."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +137,8 @@ def line_table(docs: DataFrame) -> DataFrame:
                     keys[:, i] = mix(run + PLACES[int(at_end)] * (size - shorter).astype(np.uint64))
                 near = (size >= MIN_WORDS_NEAR) & (size < 2 * WORDS_PER_EDIT)
                 offsets = np.r_[0, np.cumsum(4 * near)].astype(np.int32)
-                long = size >= MIN_WORDS_LONG
+                values, line = anchors(words, ends)
+                long = np.isin(own, line[shared.value.has(_places(values)).all(axis=0)])
                 shingles, borders = shingle_hashes(words, ends, SHINGLE_WORDS)
                 counts = np.diff(borders)
                 wanted = np.zeros(len(counts), bool)
@@ -91,7 +148,7 @@ def line_table(docs: DataFrame) -> DataFrame:
                 columns = [
                     batch.column(0).take(pa.array(first + row[own])),
                     pa.array(number[own].astype(np.int32)),
-                    pa.array(mix(_run(sums, start, end) + size.astype(np.uint64)).view(np.int64)),
+                    pa.array(_whole(words, ends, sums)[own].view(np.int64)),
                     pa.array(size.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[near].ravel().view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(signed), pa.array(signatures.ravel())),
@@ -234,7 +291,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stands for all.
     """
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = cut_lineage(line_table(docs))
+    lines = cut_lineage(line_table(docs, shared_anchors(docs)))
     near = near_repeats(docs, lines).withColumn("near", F.lit(True))
     verdict = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(near, "first", "left")
     gone = lines.select("doc_id", "line", "hash").join(verdict, "hash").filter("near OR first != struct(doc_id, line)")

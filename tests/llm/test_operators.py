@@ -6,6 +6,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,17 @@ def test_toxic_texts_are_found_in_every_language(spark):
     toxic = toxicity.score_toxicity(docs, labels).filter("held_out").join(labels.filter("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
     found = {r.lang: r.rate for r in toxic.groupBy("lang").agg(F.avg("predicted").alias("rate")).collect()}
     assert len(found) == 4 and min(found.values()) >= 0.5, found
+
+
+def test_long_lines_within_the_edit_bound_share_an_anchor():
+    rng = np.random.default_rng(1)
+    for n in (*range(38, 130, 3), 700):
+        words = rng.integers(0, 1 << 63, n, np.uint64)
+        edits = max(n, 40) // 20
+        for changed in (np.linspace(0, n, edits + 2)[1:-1].astype(int), rng.choice(n, edits, replace=False)):
+            other = words.copy()
+            other[changed] += np.uint64(1)
+            for copy in (other, np.delete(words, changed)):
+                if len(copy) >= line_dedup.MIN_WORDS_LONG:
+                    values, line = line_dedup.anchors(np.r_[words, copy], np.array([0, n, n + len(copy)]))
+                    assert set(values[line == 0]) & set(values[line == 1]), n
