@@ -74,10 +74,12 @@ def in_fold(ids: pa.Array, folds: int, fold: int) -> list[bool]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: the one the session names in ``spark.checkpoint.dir``.
 
-    Only a session without one, as in a local run, gets a temporary folder.
+    Only a local session may do without one and gets a temporary folder.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named and not context.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(named or tempfile.mkdtemp())
     return (named or context.getCheckpointDir()).rstrip("/")
