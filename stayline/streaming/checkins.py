@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ChurnConfig
+from ..functions.times import ts_lit
 from ..operators.cleaning import clean_attendance
 from ..sources.tables import CHECKINS_SCHEMA
 
@@ -117,7 +118,7 @@ DAILY_SCHEMA = "checkin_date date, on_time bigint, late bigint, max_ingested_at
 
 def _final_by(progress: dt.datetime):
     """A day D is final once landing has passed D + 1 day + the on-time delay."""
-    return F.date_add(F.col("checkin_date"), ON_TIME_DAYS + 1).cast("timestamp_ntz") <= F.lit(progress)
+    return F.date_add(F.col("checkin_date"), ON_TIME_DAYS + 1).cast("timestamp_ntz") <= ts_lit(progress)
 
 
 def _daily_sink(spark: SparkSession, log_path: str, final_path: str):
