@@ -1,79 +1,86 @@
 """Document fingerprints by order MinHash, in Spark's own functions.
 
-A text's k-mers are runs of ``KMER`` units; a repeated k-mer counts again with
-its occurrence number. Each of the fingerprint's values takes the ``ORDERED``
-smallest of them under its own hash, puts these back into text order and hashes
-the tuple. So two fingerprints agree where texts share k-mers in the same order,
-which follows edit distance rather than set overlap.
+A text's k-mers are runs of ``KMER`` words, one from every word on; a repeated
+k-mer counts again with its occurrence number. Each of the fingerprint's values
+takes the ``ORDERED`` smallest of all of them under its own order, puts these
+back into text order and hashes the tuple. So two fingerprints agree where texts
+share k-mers in the same order, which follows edit distance rather than set
+overlap.
+
+The k-mers' hashes lie on a ring, and every value has its own starting point
+there: its smallest k-mers are the first ones from that point on. One sorted list
+thus serves all values, and each still chooses among all k-mers.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .quality_rules import with_let
 
-# A unit ends where a word ends in one of some frequent letters, or after 40 characters, so that
-# an edit moves no border but those next to it.
-UNIT = r"(?s).{1,39}?[aensrt]\b|.{1,40}"
-KMER = 2
+# Letters of scripts that set words without blanks: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+# A word has up to 24 letters. Every other character but blanks, and every letter of a longer run, stands for
+# itself, so that an edit moves no border but those next to it.
+WORD = rf"{LETTER}{{1,24}}+(?!{LETTER})|\S"
+KMER = 4
 ORDERED = 2
-VALUES = 24
-# The values choose among so many smallest k-mers of a text; a power of two.
-SKETCH = 64
-# Aim of rows in one run of neighbouring ids.
+VALUES = 32
+# The lowest bits of a k-mer's number are its place in the text; all ones mark a value's starting point.
+PLACE_BITS = 28
+PLACES = (1 << PLACE_BITS) - 1
+STARTS = [-(1 << 63) + k * ((1 << 64) // VALUES) | PLACES for k in range(VALUES)]
+# Least rows in one run of neighbouring ids; runs grow as the square root of the table, and so does their number.
 RUN_ROWS = 2_000
-MOST_RUNS = 4_096
 
 
-def numbered(hashes: Column) -> Column:
-    """K-mer hashes in text order; a k-mer's later occurrences hash in their number."""
+def numbered(kmers: Column) -> Column:
+    """Sorted k-mers, of which the later occurrences of one hash in their number."""
 
-    def number(ordered: Column) -> Column:
-        size = F.size(ordered)
-        starts = F.filter(
-            F.sequence(F.lit(0), size - 1),
-            lambda i: (i == 0) | (F.get(ordered, i)["hash"] != F.get(ordered, F.greatest(i - 1, F.lit(0)))["hash"]),
-        )
+    def number(kmers: Column) -> Column:
+        size = F.size(kmers)
+        own = lambda i: F.shiftright(F.get(kmers, i), PLACE_BITS)
+        starts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: (i == 0) | (own(i) != own(F.greatest(i - 1, F.lit(0)))))
 
         def runs(starts: Column) -> Column:
             def run(start: Column, k: Column) -> Column:
-                end = F.coalesce(F.get(starts, k + 1), size) - 1
-                own = F.get(ordered, start)["hash"]
-                return F.transform(
-                    F.sequence(start, end),
-                    lambda i: F.struct(F.get(ordered, i)["place"].alias("place"), F.when(i == start, own).otherwise(F.xxhash64(own, i - start)).alias("hash")),
-                )
+                places = F.sequence(start, F.coalesce(F.get(starts, k + 1), size) - 1)
+                again = lambda i: F.xxhash64(own(start), i - start).bitwiseAND(~PLACES).bitwiseOR(F.get(kmers, i).bitwiseAND(PLACES))
+                return F.transform(places, lambda i: F.when(i == start, F.get(kmers, i)).otherwise(again(i)))
 
-            return F.sort_array(F.flatten(F.transform(starts, run)))["hash"]
+            return F.sort_array(F.flatten(F.transform(starts, run)))
 
         return with_let(starts, runs)
 
-    ordered = F.sort_array(F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), hashes).otherwise(with_let(ordered, number))
+    distinct = F.size(F.array_distinct(F.transform(kmers, lambda x: F.shiftright(x, PLACE_BITS))))
+    return F.when(distinct == F.size(kmers), kmers).otherwise(number(kmers))
 
 
 def signature(text: Column) -> Column:
     """``VALUES`` numbers for a text."""
 
-    def hashes(units: Column) -> Column:
-        return F.transform(units, lambda unit, i: F.xxhash64(unit, *(F.get(units, i + k) for k in range(1, KMER))))
+    def kmers(words: Column) -> Column:
+        kmer = lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, KMER)))
+        return F.sort_array(F.transform(words, lambda word, i: kmer(word, i).bitwiseAND(~PLACES).bitwiseOR(i.cast("long"))))
 
-    def smallest(kmers: Column) -> Column:
-        limit = F.coalesce(F.get(F.sort_array(kmers), F.lit(SKETCH - 1)), F.lit((1 << 63) - 1))
-        return with_let(limit, lambda most: F.filter(kmers, lambda x: x <= most))
+    def values(ring: Column) -> Column:
+        size = F.size(ring)
+        merged = F.array_sort(F.concat(ring, F.lit(STARTS)))
+        # Among the sorted k-mers and starting points, those before the k-th point are k points and the rest k-mers.
+        points = F.array_compact(F.transform(merged, lambda x, i: F.when(x.bitwiseAND(PLACES) == PLACES, i)))
 
-    def values(sketch: Column) -> Column:
-        def value(k: Column) -> Column:
-            # Each value orders the hashes anew; the lowest bits carry the place in the text.
-            tagged = F.transform(sketch, lambda x, i: F.xxhash64(x, k).bitwiseAND(-SKETCH).bitwiseOR(i.cast("long")))
-            places = F.transform(F.slice(F.sort_array(tagged), 1, ORDERED), lambda x: x.bitwiseAND(SKETCH - 1))
-            return F.hash(F.transform(F.sort_array(places), lambda i: F.get(sketch, i.cast("int"))))
+        def value(point: Column, k: Column) -> Column:
+            chosen = F.transform(F.sequence(F.lit(0), F.lit(ORDERED - 1)), lambda j: F.get(ring, F.try_mod(point - k + j, size)))
+            in_order = F.sort_array(F.transform(chosen, lambda x: F.struct(x.bitwiseAND(PLACES).alias("place"), F.shiftright(x, PLACE_BITS).alias("kmer"))))
+            return F.hash(in_order["kmer"])
 
-        return F.transform(F.sequence(F.lit(1), F.lit(VALUES)), value)
+        return F.transform(points, value)
 
-    return with_let(with_let(with_let(F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)), hashes), numbered), lambda kmers: with_let(smallest(kmers), values))
+    return with_let(with_let(with_let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), kmers), numbered), values)
 
 
 def as_text(values: Column) -> Column:
@@ -94,8 +101,9 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     itself. A run's first row also joins the run before it, so that every row
     meets its successor and no task orders all ids.
     """
-    runs = min(MOST_RUNS, max(1, docs.count() // RUN_ROWS))
-    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / runs for i in range(runs)], 100 * runs)).first()
+    count = docs.count()
+    runs = max(1, count // max(RUN_ROWS, isqrt(count)))
+    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [i / runs for i in range(runs)], 20 * runs)).first()
     cuts = sorted({found[0], *found[1]}) if found[0] is not None else [0]
     # Two short searches instead of a long one: for the block of cuts, then for the place in it.
     width = max(1, int(len(cuts) ** 0.5))
