@@ -96,8 +96,9 @@ def churn_pipeline(train: DataFrame, config: ChurnConfig, **gbt_params) -> Pipel
 
 
 def churn_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Input columns plus ``score``, the probability of churn."""
-    return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias("score"))
+    """Input columns plus ``score``, the probability of churn; the rows may lack the label."""
+    rows = df if "churned" in df.columns else df.withColumn("churned", F.lit(None).cast("bigint"))
+    return model.transform(rows).select(*df.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def slot_sources(model: PipelineModel, config: ChurnConfig) -> list[str]:

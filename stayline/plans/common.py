@@ -57,13 +57,15 @@ def attendance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_
     return clean_attendance(read_checkins(spark, data_dir), config)
 
 
-def member_days(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+def member_days(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG, by_landing: bool = False) -> DataFrame:
     """The stored table of check-ins per member and day, brought up to date first.
 
     The log is parsed and aggregated once, by the month its files landed in. Later
     calls read the stored rows; when the log has changed, only the months whose
     landed rows differ are built again. Times are stored as exported and moved
     off future dates on reading, so the table outlives a change of the clock date.
+    With ``by_landing``, a day has a row for each month (``landed``, its first day) in which
+    its check-ins arrived; those without a landing time count as landed in 1970.
     """
     store = SnapshotStore.for_source(spark, data_dir)
     rules = f"{config.default_class_type}|{config.share_class_type}"
@@ -84,7 +86,8 @@ def member_days(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT
             days = daily_activity(clean, config, "landed").hint("rebalance", F.col("landed"))
             store.write_dates(DAYS_KIND, days, F.col("landed"), [dt.date.fromisoformat(d) for d in changed or ["1970-01-01"]], found)
         store.commit(store.new_run(DAYS_CHECKED), [WHOLE], state)
-    return clamp_days(store.read(DAYS_KIND).drop("landed", "snapshot_date"), config.clock())
+    days = store.read(DAYS_KIND).drop("snapshot_date")
+    return clamp_days(days if by_landing else days.drop("landed"), config.clock())
 
 
 def snapshot_from(

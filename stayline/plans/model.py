@@ -96,7 +96,7 @@ def train_gradient_boosted_model(spark: SparkSession, data_dir: str, config: Chu
     return store.publish(RUN_KIND, run_record(labelled, own_copy(holdout), config, trained_on), snap.as_of, fmt="json")
 
 
-def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel | None, Snapshot]:
+def fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tuple[PipelineModel | None, Snapshot]:
     """The model stored for the same inputs and settings, fitting it first when there
     is none; None where the labels cannot train one."""
     snap, store = snapshot(spark, data_dir, config), SnapshotStore.for_source(spark, data_dir)
@@ -113,7 +113,7 @@ def _fitted_model(spark: SparkSession, data_dir: str, config: ChurnConfig) -> tu
 
 def score_members(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Churn probability for every labelled member from the snapshot's model; null without one."""
-    model, snap = _fitted_model(spark, data_dir, config)
+    model, snap = fitted_model(spark, data_dir, config)
     rows = _split_rows(snap.training(), config)
     scored = ops.churn_probability(model, rows) if model else rows.withColumn("score", F.lit(None).cast("double"))
     return scored.select("member_id", "holdout", "score")
@@ -121,7 +121,7 @@ def score_members(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPO
 
 def feature_importance(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Per-column importances of the snapshot's model, largest first."""
-    return _importance_rows(spark, _fitted_model(spark, data_dir, config)[0], config)
+    return _importance_rows(spark, fitted_model(spark, data_dir, config)[0], config)
 
 
 TUNING_GRID = {"maxDepth": (3, 5), "stepSize": (0.1, 0.05)}

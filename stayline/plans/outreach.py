@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..operators import outreach as ops
+from ..operators.explain import input_effects
+from ..operators.labels import label_features, training_frame
 from ..sources.store import SnapshotStore, own_copy
 from .common import scores, snapshot
+from .model import fitted_model
 from .sql_common import SCORES_CTE, SNAPSHOT_CTES, with_ctes
 
 OUTREACH_KIND = "outreach"
@@ -72,6 +75,14 @@ SELECT member_id,
 FROM top"""
 
 
+def explain_outreach(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """How much each model input raises or lowers the churn score of every member on the shortlist."""
+    model, snap = fitted_model(spark, data_dir, config)
+    features = own_copy(snap.features())
+    listed = ops.top_k(ops.outreach_eligible(features, scores(spark, data_dir), config), config.outreach_max_members)
+    return input_effects(model, own_copy(listed), training_frame(label_features(features, snap.as_of)), config)
+
+
 def member_display_name(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     snap = snapshot(spark, data_dir, config)
     return ops.display_names(snap.features(), snap.roster)

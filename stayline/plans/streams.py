@@ -18,6 +18,7 @@ CLEAN_TABLE = "attendance_stream"
 ACTIVITY_LOG = "member_activity_log"
 DAILY_LOG = "daily_checkins_log"
 DAILY_FINAL = "daily_on_time_final"
+PERIODS_LOG = "visit_periods_log"
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[SnapshotStore, str]:
@@ -62,3 +63,20 @@ SELECT CAST(class_ts AS DATE) AS checkin_date,
   CAST(count(*) FILTER (WHERE ingested_at <= class_ts + INTERVAL 7 DAY) AS BIGINT) AS on_time,
   CAST(count(*) FILTER (WHERE NOT (ingested_at <= class_ts + INTERVAL 7 DAY)) AS BIGINT) AS late
 FROM attendance GROUP BY 1"""
+
+
+def stream_absence_alerts(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
+    """Members who stayed away for 21 days: when the alert was due, and when they came back."""
+    store, checkpoint = _paths(spark, data_dir, PERIODS_LOG)
+    log = f"{store.root}/{PERIODS_LOG}"
+    ops.visit_periods_stream(ops.checkin_stream(spark, data_dir), config, log, checkpoint)
+    return ops.absences(ops.latest_per_key(spark, log, "visits", ops.PERIOD_COLUMNS, ops.PERIOD_SCHEMA), config.clock())
+
+
+STREAM_ABSENCE_ALERTS_SQL = with_ctes(ATTENDANCE_CTE, """
+visits AS (
+  SELECT member_id, class_ts, lead(class_ts) OVER (PARTITION BY member_id ORDER BY class_ts) AS later
+  FROM (SELECT DISTINCT member_id, class_ts FROM attendance)
+)""") + """
+SELECT member_id, class_ts AS last_checkin, class_ts + INTERVAL 21 DAY AS alert_at, later AS returned_at
+FROM visits WHERE class_ts + INTERVAL 21 DAY <= coalesce(later, TIMESTAMP '2024-10-01')"""

@@ -10,6 +10,9 @@
 * ``daily_checkins_stream``: per-day on-time and late counts, kept the same way,
   plus a table that receives each day's on-time count once, as soon as landing
   progress shows no more on-time rows can arrive for that day.
+* ``visit_periods_stream``: first and last check-in per member and period of 21
+  days, kept the same way. No absence of 21 days fits inside such a period, so
+  ``absences`` finds all of them from these few rows, however late a check-in lands.
 
 Progress (processed files, state) lives in the checkpoint folder, so a restart
 neither loses nor repeats rows.
@@ -19,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import ChurnConfig
@@ -162,3 +165,27 @@ def daily_checkins_stream(
         .foreachBatch(_daily_sink(spark, log_path, final_path))
     )
     return _run(writer, available_now)
+
+
+ABSENT_DAYS = 21
+PERIOD_COLUMNS = ["first_checkin", "last_checkin"]
+PERIOD_SCHEMA = "visits struct<member_id: string, period: int>, first_checkin timestamp_ntz, last_checkin timestamp_ntz"
+
+
+def visit_periods_stream(stream: DataFrame, config: ChurnConfig, log_path: str, checkpoint: str, available_now: bool = True):
+    period = F.floor(F.datediff(F.to_date("class_ts"), F.lit("1970-01-01").cast("date")) / ABSENT_DAYS).cast("int")
+    visits = clean_stream(stream, config).groupBy(F.struct("member_id", period.alias("period")).alias("visits")).agg(
+        F.min("class_ts").alias("first_checkin"), F.max("class_ts").alias("last_checkin")
+    )
+    writer = visits.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_log(log_path))
+    return _run(writer, available_now)
+
+
+def absences(periods: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every absence of 21 days or more known at ``now``, also of members who are still away.
+
+    ``returned_at`` is null until the member comes back.
+    """
+    back = F.lead("first_checkin").over(Window.partitionBy("visits.member_id").orderBy("visits.period"))
+    rows = periods.select("visits.member_id", "last_checkin", F.timestamp_add("DAY", F.lit(ABSENT_DAYS), "last_checkin").alias("alert_at"), back.alias("returned_at"))
+    return rows.filter(F.col("alert_at") <= F.coalesce("returned_at", ts_lit(now)))

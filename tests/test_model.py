@@ -34,7 +34,7 @@ def test_train_score_and_reload(spark, fresh_store, config, scratch):
     assert len(weights) == 7 and all(w.importance >= 0 for w in weights)
     assert sum(w.importance for w in weights) == pytest.approx(1.0, abs=1e-6)
     path = f"{scratch}/reloaded-model"
-    fitted, _ = model._fitted_model(spark, d, config)
+    fitted, _ = model.fitted_model(spark, d, config)
     fitted.write().overwrite().save(path)
     rows = model._split_rows(model.snapshot(spark, d, config).training(), config)
     a = ops.churn_probability(fitted, rows).select("member_id", "score")
