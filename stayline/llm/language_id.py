@@ -22,14 +22,28 @@ LETTERS = 3
 TRAINING_DOCUMENTS = 8_000
 UNKNOWN = "und"
 STEP_BYTES = 1 << 20
+# So many texts are counted and so many different letter groups bound at once; this bounds the memory of any text.
+BLOCK_TEXTS = 512
+BLOCK_GRAMS = 4096
 
 
 def letter_vector(code: int) -> np.ndarray:
-    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
+
+
+def bound_letters(grams: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Vector of every group of letters; a group is a number whose digits are places in ``letters``."""
+    bound = np.ones((len(grams), DIMENSIONS), np.int8)
+    for i in range(LETTERS):
+        bound *= np.roll(letters[grams // len(letters) ** (LETTERS - 1 - i) % len(letters)], LETTERS - 1 - i, axis=1)
+    return bound.astype(np.float32)
 
 
 def document_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Unit vector of every text, and whether it has a letter; words are set off by one blank."""
+    if len(texts) > BLOCK_TEXTS:
+        parts = [document_vectors(texts[i : i + BLOCK_TEXTS]) for i in range(0, len(texts), BLOCK_TEXTS)]
+        return np.concatenate([vectors for vectors, _ in parts]), np.concatenate([letters for _, letters in parts])
     lowered = [f" {text.lower()} " for text in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
     text = np.repeat(np.arange(len(texts)), [len(x) for x in lowered])
@@ -43,12 +57,15 @@ def document_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letters = np.stack([letter_vector(c) for c in [32, *alphabet[is_letter].tolist()]])
     same = text[LETTERS - 1 :] == text[: 1 - LETTERS]
     grams = sum(symbols[i : len(symbols) - LETTERS + 1 + i].astype(np.int64) * size ** (LETTERS - 1 - i) for i in range(LETTERS))[same]
-    distinct, gram = np.unique(grams, return_inverse=True)
-    counts = np.bincount(text[LETTERS - 1 :][same] * len(distinct) + gram, minlength=len(texts) * len(distinct))
-    bound = np.ones((len(distinct), DIMENSIONS), np.float32)
-    for i in range(LETTERS):
-        bound *= np.roll(letters, LETTERS - 1 - i, axis=1)[distinct // size ** (LETTERS - 1 - i) % size]
-    vectors = counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], text[LETTERS - 1 :][same][order]
+    distinct, starts = np.unique(grams, return_index=True)
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(distinct), BLOCK_GRAMS):
+        block = distinct[first : first + BLOCK_GRAMS]
+        own = slice(starts[first], starts[first + BLOCK_GRAMS] if first + BLOCK_GRAMS < len(distinct) else None)
+        counts = np.bincount(owner[own] * len(block) + np.searchsorted(block, grams[own]), minlength=len(texts) * len(block))
+        vectors += counts.reshape(len(texts), -1).astype(np.float32) @ bound_letters(block, letters)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), has_letter
 
 
