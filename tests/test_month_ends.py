@@ -30,7 +30,7 @@ def test_late_files_restate_every_snapshot_until_they_landed(spark, fresh_store,
     _land(spark, folder, "checkins.parquet", [
         ("A", "2024-01-10 10:00:00", DAY(2024, 1, 11)),
         ("A", "2024-01-30 10:00:00", DAY(2024, 3, 31, 23)),  # missing in January and February only
-        ("B", "2024-08-31 00:00:00", DAY(2024, 9, 1)),  # a minute too late for the last snapshot
+        ("B", "2024-08-31 00:00:00", DAY(2024, 9, 1)),  # just too late for the last snapshot
         ("C", "2024-08-30 09:00:00", DAY(2024, 8, 31, 23, 59)),
     ])
     rows = sorted(tuple(r) for r in month_ends.snapshot_restatements(spark, folder).collect())
@@ -61,7 +61,7 @@ def test_late_checkins_correct_alerts_after_a_restart(spark, fresh_store, scratc
     _land(spark, folder, "checkins-2.parquet", [("A", "2024-01-22 08:00:00", landed)])
     split = [("A", DAY(2024, 1, 1, 8), DAY(2024, 1, 22, 8), DAY(2024, 1, 22, 8)), ("A", DAY(2024, 1, 22, 8), DAY(2024, 2, 12, 8), DAY(2024, 3, 1, 8))]
     assert alerts() == [*split, *away]
-    # A visit in between ends the second one's start earlier; nothing is left of the first.
+    # One more visit leaves no 21 days in the first half.
     _land(spark, folder, "checkins-3.parquet", [("A", "2024-01-12 08:00:00", landed)])
     assert alerts() == [split[1], *away]
     assert alerts() == [split[1], *away]
