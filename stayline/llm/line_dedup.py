@@ -43,23 +43,21 @@ COORDINATES = 24
 # Each edit changes three shingles at most, so about three in 20 are lost on both sides.
 MATCHES = least_matches((1 - SHINGLE_WORDS / WORDS_PER_EDIT) / (1 + SHINGLE_WORDS / WORDS_PER_EDIT) - 0.02, COORDINATES)
 LINE_BREAK = 10
-# The longest run of words that two long lines within the edit bound surely share: 40 words
-# with two edits leave 38 in three runs.
-COMMON_RUN = -(-MIN_WORDS_LONG // 3)
 ANCHOR_WORDS = 5
 
 
-def _line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each line's word offsets, the row and number of each line, and its characters without blanks."""
+def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the n + 1 offsets of their lines, and the row and number of each line."""
     data, offsets = text_buffer(column)
     breaks = np.flatnonzero(data == LINE_BREAK) + 1
     starts = np.sort(np.r_[offsets[:-1], breaks])
     row = np.sort(np.r_[np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks - 1, side="right") - 1])
-    number = np.arange(len(row)) - np.searchsorted(row, row)
-    words, ends = word_hashes(data, np.r_[starts, len(data)])
-    # The later bytes of a character are 0x80 to 0xBF.
-    chars = np.r_[0, np.cumsum(~BLANKS[data] & (data & 0xC0 != 0x80))]
-    return words, ends, row, number, np.diff(chars[np.r_[starts, len(data)]])
+    return data, np.r_[starts, len(data)], row, np.arange(len(row)) - np.searchsorted(row, row)
+
+
+def _places_in_corpus(texts: pa.Array, row: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Line numbers below the numbers of their texts, which tell texts with the same id apart."""
+    return (texts.to_numpy()[row] << 32) + number
 
 
 def _sums(words: np.ndarray) -> np.ndarray:
@@ -76,22 +74,38 @@ def _whole(words: np.ndarray, ends: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return mix(_run(sums, ends[:-1], ends[1:]) + np.diff(ends).astype(np.uint64))
 
 
+def common_run(edits: int) -> int:
+    """The longest run of words that two lines surely share if so many edits turn one into the other.
+
+    The longer line has ``WORDS_PER_EDIT`` words or more for each edit; those left lie in one run more than edits.
+    """
+    return -(-(WORDS_PER_EDIT - 1) * edits // (edits + 1))
+
+
 def anchors(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of chosen shingles, and the line of each.
+    """Hashes of chosen shingles of long lines, and the line of each.
 
     The least hash of every window of shingles is chosen, so that lines with a
-    common run of ``COMMON_RUN`` words have one in common.
+    common run of words that fills the window have one in common. Longer lines may
+    have more edits, but also longer common runs, and so wider windows. What is least
+    in a wide window is so in a narrower one, so lines of different lengths meet too.
     """
     least, borders = shingle_hashes(words, ends, ANCHOR_WORDS)
-    line = np.repeat(np.arange(len(ends) - 1), np.diff(borders))
-    window, wanted = 1, COMMON_RUN - ANCHOR_WORDS + 1
-    while window < wanted and len(least) > 1:
-        step = min(window, wanted - window, len(least) - 1)
-        least, window = np.minimum(least[:-step], least[step:]), window + step
-    first, last = line[: len(least)], line[len(line) - len(least) :]
-    new = np.r_[True, (least[1:] != least[:-1]) | (first[1:] != first[:-1])][: len(least)]
-    chosen = np.flatnonzero((first == last) & new & (np.diff(ends)[first] >= MIN_WORDS_LONG))
-    return least[chosen], first[chosen]
+    size = np.diff(ends)
+    line = np.repeat(np.arange(len(size)), np.diff(borders))
+    wanted = np.where(size >= MIN_WORDS_LONG, np.array([common_run(max(edits, 2)) for edits in range(7)])[np.minimum(size // WORDS_PER_EDIT, 6)], 0)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    window = 1
+    for run in np.unique(wanted[wanted > 0]):
+        while window < run - ANCHOR_WORDS + 1:
+            step = min(window, run - ANCHOR_WORDS + 1 - window)
+            least, window = np.minimum(least[:-step], least[step:]), window + step
+        first, last = line[: len(least)], line[len(line) - len(least) :]
+        new = np.r_[True, (least[1:] != least[:-1]) | (first[1:] != first[:-1])]
+        chosen = np.flatnonzero((first == last) & new & (wanted[first] == run))
+        found.append((least[chosen], first[chosen]))
+    values, lines = zip(*found)
+    return np.concatenate(values), np.concatenate(lines)
 
 
 def _places(values: np.ndarray) -> np.ndarray:
@@ -106,7 +120,7 @@ def shared_anchors(docs: DataFrame) -> Broadcast:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in steps(batch.column(0)):
-                words, ends, *_ = _line_words(batch.column(0).slice(first, last - first))
+                words, ends = word_hashes(*_lines(batch.column(0).slice(first, last - first))[:2])
                 values, line = anchors(words, ends)
                 whole = _whole(words, ends, _sums(words))[line].astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(whole)], names=["value", "line"])
@@ -126,7 +140,11 @@ def line_table(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in steps(batch.column(1)):
-                words, ends, row, number, chars = _line_words(batch.column(1).slice(first, last - first))
+                data, borders, row, number = _lines(batch.column(1).slice(first, last - first))
+                words, ends = word_hashes(data, borders)
+                # The later bytes of a character are 0x80 to 0xBF.
+                chars = np.diff(np.r_[0, np.cumsum(~BLANKS[data] & (data & 0xC0 != 0x80))][borders])
+                place = _places_in_corpus(batch.column(2), first + row, number)
                 size = np.diff(ends)
                 own = np.flatnonzero((size >= MIN_WORDS) | (chars >= MIN_CHARS))
                 start, end, size, sums = ends[:-1][own], ends[1:][own], size[own], _sums(words)
@@ -147,7 +165,7 @@ def line_table(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 signed = np.r_[0, np.cumsum(COORDINATES * long)].astype(np.int32)
                 columns = [
                     batch.column(0).take(pa.array(first + row[own])),
-                    pa.array(number[own].astype(np.int32)),
+                    pa.array(place[own]),
                     pa.array(_whole(words, ends, sums)[own].view(np.int64)),
                     pa.array(size.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[near].ravel().view(np.int64))),
@@ -155,36 +173,61 @@ def line_table(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "n_words", "halves", "signature"])
 
-    return docs.mapInArrow(lines, "doc_id long, line int, hash long, n_words int, halves array<long>, signature array<long>")
+    return docs.mapInArrow(lines, "doc_id long, line long, hash long, n_words int, halves array<long>, signature array<long>")
 
 
-def line_variants(docs: DataFrame) -> DataFrame:
-    """Words of chosen lines, and variant keys of the short ones: rows of ``doc_id``, ``text``, ``lines`` (numbers) come in."""
+def line_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` lines (``doc_id``, ``line`` and more columns) with their texts; a map of them keeps most others out of the shuffle."""
+
+    def spots(ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        return _places(mix(ids.view(np.uint64) * PLACES[0] + lines.view(np.uint64) * PLACES[1]))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(spots(batch.column(0).to_numpy(), batch.column(1).to_numpy()).ravel())], names=["place"])
+
+    held = hash_map(chosen.select("doc_id", "line").mapInArrow(places, "place long"))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in steps(batch.column(1)):
+                data, borders, row, number = _lines(batch.column(1).slice(first, last - first))
+                place = _places_in_corpus(batch.column(2), first + row, number)
+                at = np.flatnonzero(held.value.has(spots(batch.column(0).to_numpy()[first + row], place)).all(axis=0))
+                own = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)).take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + row[at])), pa.array(place[at]), own.cast(pa.string())], names=["doc_id", "line", "text"])
+
+    return docs.mapInArrow(texts, "doc_id long, line long, text string").join(chosen, ["doc_id", "line"])
+
+
+def line_variants(lines: DataFrame) -> DataFrame:
+    """Hash, variant keys and words of the short ones among lines with ``doc_id``, ``line`` and ``text``."""
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in steps(batch.column(1), 1 << 18):
-                words, ends, row, number, _ = _line_words(batch.column(1).slice(first, last - first))
-                wanted = {(i, line) for i, own in enumerate(batch.column(2).slice(first, last - first).to_pylist()) for line in own}
-                sums, found = _sums(words), []
-                for k in [k for k, place in enumerate(zip(row.tolist(), number.tolist())) if place in wanted]:
-                    start, end = int(ends[k]), int(ends[k + 1])
-                    if end - start >= 2 * WORDS_PER_EDIT:
-                        found.append((first + row[k], number[k], np.zeros(0, np.int64), words[start:end].view(np.int64)))
-                        continue
+            for first, last in steps(batch.column(2), 1 << 18):
+                words, ends = word_hashes(*text_buffer(batch.column(2).slice(first, last - first)))
+                sums, found, own = _sums(words), [], []
+                short = np.flatnonzero(np.diff(ends) < 2 * WORDS_PER_EDIT)
+                for start, end in zip(ends[short].tolist(), ends[short + 1].tolist()):
                     places = np.arange(end - start + 1, dtype=np.uint64)
                     at = np.arange(start, end)
                     whole = _run(sums, np.array([start]), np.array([end]))
                     step = powers(STEP, end - start + 1)
                     without = _run(sums, np.full(len(at), start), at) + _run(sums, at + 1, np.full(len(at), end)) * step[at - start]
-                    keys = mix(np.r_[without + places[:-1] * PLACES[2], whole + places * PLACES[2]])
-                    found.append((first + row[k], number[k], keys.view(np.int64), words[start:end].view(np.int64)))
-                if found:
-                    rows, numbers, keys, own = zip(*found)
-                    columns = [batch.column(0).take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(keys, pa.list_(pa.int64())), pa.array(own, pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "keys", "words"])
+                    found.append(mix(np.r_[without + places[:-1] * PLACES[2], whole + places * PLACES[2]]).view(np.int64))
+                    own.append(words[start:end].view(np.int64))
+                rows = pa.array(first + short)
+                columns = [
+                    batch.column(0).take(rows),
+                    batch.column(1).take(rows),
+                    pa.array(_whole(words, ends, sums)[short].view(np.int64)),
+                    pa.array(found, pa.list_(pa.int64())),
+                    pa.array(own, pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "hash", "keys", "words"])
 
-    return docs.mapInArrow(variants, "doc_id long, line int, keys array<long>, words array<long>")
+    return lines.select("doc_id", "line", "text").mapInArrow(variants, "doc_id long, line long, hash long, keys array<long>, words array<long>")
 
 
 def one_word_apart(a: Column, b: Column) -> Column:
@@ -242,66 +285,79 @@ def repeats_in_block(words: list[np.ndarray], blocks: np.ndarray) -> list[int]:
     return found
 
 
-def long_repeats(posted: DataFrame, members: DataFrame) -> DataFrame:
-    """First places of the long lines that have an earlier near copy; every pair of a family's blocks is one task's work."""
+def long_repeats(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that have an earlier near copy in their family; every pair of a family's blocks is one task's work."""
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("line", "ascending")]).combine_chunks()
-        words = [own.values.to_numpy().view(np.uint64) for own in rows["words"]]
-        return rows.select(["doc_id", "line"]).take(pa.array(repeats_in_block(words, rows["block"].to_numpy()), pa.int64()))
+        words, ends = word_hashes(*text_buffer(rows["text"].combine_chunks()))
+        found = repeats_in_block(np.split(words, ends[1:-1]), rows["block"].to_numpy())
+        return pa.table({"hash": pa.array(_whole(words, ends, _sums(words))[found].view(np.int64))})
 
-    met = posted.join(members, "place").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("place.doc_id", "place.line", "words", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = met.groupBy("family", "low", "high").applyInArrow(compare, "doc_id long, line int")
-    return found.select(F.struct("doc_id", "line").alias("first"))
+    met = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("doc_id", "line", "text", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return met.groupBy("family", "low", "high").applyInArrow(compare, "hash long")
 
 
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """First places of the distinct lines that have an earlier near copy."""
-    distinct = lines.filter("size(halves) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m"))
-    halves = distinct.select(F.col("m.doc_id").alias("doc_id"), F.col("m.line").alias("line"), F.explode("m.halves").alias("half"))
+    """Hashes of the lines that have an earlier near copy."""
+    short = lines.filter("size(halves) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "halves")).alias("m"))
+    halves = short.select("m.doc_id", "m.line", F.explode("m.halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     chosen = halves.join(shared, "half", "left_semi").select("doc_id", "line")
-    long = lines.filter("size(signature) > 0").groupBy("hash").agg(F.min(F.struct("doc_id", "line", "n_words", "signature")).alias("m"))
-    long = long.select(F.col("hash").alias("doc"), F.col("m.n_words").alias("n_shingles"), "m.signature", F.struct("m.doc_id", "m.line").alias("place"))
-    members = families(long.select("doc", "n_shingles", "signature"), MATCHES)
-    members = cut_lineage(members.join(long.select("doc", "place"), "doc").drop("doc"))
-    by_doc = chosen.union(members.select("place.doc_id", "place.line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    posted = cut_lineage(line_variants(docs.join(by_doc, "doc_id").select("doc_id", "text", "lines")))
-    posted = posted.select(F.struct("doc_id", "line").alias("place"), "keys", "words")
-    keys = posted.select("place", F.explode("keys").alias("key"))
-    earliest = keys.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).filter("n > 1").select("key", "earlier")
+    # Lines with one hash have the same number of words and signature.
+    long = lines.filter("size(signature) > 0").groupBy(F.col("hash").alias("doc")).agg(
+        F.min(F.struct("doc_id", "line")).alias("place"), F.any_value("n_words").alias("n_shingles"), F.any_value("signature").alias("signature")
+    )
+    members = families(long.select("doc", "n_shingles", "signature"), MATCHES).join(long.select("doc", "place"), "doc")
+    chosen = members.select("place.doc_id", "place.line", "family", "blocks", "block").unionByName(chosen, allowMissingColumns=True)
+    chosen = cut_lineage(chosen.groupBy("doc_id", "line").agg(*(F.max(name).alias(name) for name in ("family", "blocks", "block"))))
+    texts = cut_lineage(line_texts(docs, chosen))
+    words = cut_lineage(line_variants(texts)).withColumn("place", F.struct("doc_id", "line"))
+    keys = words.select("place", F.explode("keys").alias("key"))
+    # Read back, so that a key of very many lines can be split between tasks.
+    earliest = cut_lineage(keys.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).filter("n > 1").select("key", "earlier"))
     pairs = keys.join(earliest, "key").filter("earlier < place").select("place", "earlier").distinct()
-    words = posted.select("place", "words")
-    pairs = pairs.join(words, "place").join(words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    near = pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select(F.col("place").alias("first"))
-    return near.union(long_repeats(words, members)).distinct()
+    pairs = pairs.join(words.select("place", "hash", "words"), "place").join(words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+    near = pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select("hash")
+    return near.union(long_repeats(texts.filter("family IS NOT NULL"))).distinct()
+
+
+def text_number() -> Column:
+    """31 bits of a text's hash, to tell texts with the same id apart."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 33)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The line numbers to remove, by document.
+    """The line numbers to remove, by text.
 
     A line of ``MIN_WORDS`` words or ``MIN_CHARS`` characters goes when an earlier
     one (by ``doc_id``, then line) has the same words; one of ``MIN_WORDS_NEAR`` or more also when an
     earlier one has the same words but for one put in, taken out or replaced, or
     for one in ``WORDS_PER_EDIT`` of the longer line's words if that is more.
-    Case of A-Z and blanks between words don't count. One row per document that
-    has such lines: ``doc_id`` and ``repeats``, an ascending array. Null and empty
-    texts and rows without an id have none; of rows that repeat an id, one text
-    stands for all.
+    Case of A-Z and blanks between words don't count. One row per text that
+    has such lines: ``doc_id``, ``text_number`` and ``repeats``, an ascending array.
+    Null and empty texts and rows without an id have none. Different texts with the
+    same id are told apart and follow each other in no set order; rows equal in id
+    and text count as one.
     """
-    docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_number().alias("text_number"))
     lines = cut_lineage(line_table(docs, shared_anchors(docs)))
     near = near_repeats(docs, lines).withColumn("near", F.lit(True))
-    verdict = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(near, "first", "left")
+    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Read back, so that a very common line can be split between tasks.
+    verdict = cut_lineage(first.select("hash", "first").join(near, "hash", "full"))
     gone = lines.select("doc_id", "line", "hash").join(verdict, "hash").filter("near OR first != struct(doc_id, line)")
-    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("repeats"))
+    number = F.col("line").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return gone.groupBy("doc_id", F.shiftright("line", 32).alias("text_number")).agg(F.sort_array(F.collect_set(number)).alias("repeats"))
 
 
 def report_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document with its number of lines and the numbers (from 0) of those that repeat earlier ones."""
-    counted = docs.select("doc_id", F.when(F.length("text") > 0, F.size(F.split("text", "\n"))).otherwise(0).alias("n_lines"))
-    return counted.join(repeated_lines(docs), "doc_id", "left").withColumn("repeats", F.coalesce("repeats", F.array().cast("array<int>")))
+    n_lines = F.when(F.length("text") > 0, F.size(F.split("text", "\n"))).otherwise(0)
+    counted = docs.select("doc_id", n_lines.alias("n_lines"), text_number().alias("text_number"))
+    joined = counted.join(repeated_lines(docs), ["doc_id", "text_number"], "left")
+    return joined.select("doc_id", "n_lines", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -310,8 +366,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     All rows and columns stay; ``n_chars``, where there is one, follows the new
     text. A document whose every line is a repeat keeps its row with an empty text.
     """
-    repeats = repeated_lines(docs).select(F.col("doc_id").alias("__doc"), F.col("repeats").alias("__repeats"))
-    joined = docs.join(repeats, docs["doc_id"] == F.col("__doc"), "left")
+    repeats = repeated_lines(docs).select(F.col("doc_id").alias("__doc"), F.col("text_number").alias("__text"), F.col("repeats").alias("__repeats"))
+    joined = docs.join(repeats, (docs["doc_id"] == F.col("__doc")) & (text_number() == F.col("__text")), "left")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__repeats", i))
     text = F.when(F.col("__repeats").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     changed = joined.withColumn("text", text)

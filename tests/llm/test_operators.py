@@ -154,6 +154,13 @@ def test_only_short_lines_may_repeat(spark):
     assert {r.doc_id: r.repeats for r in found.collect()} == {1: [], 2: [0, 1]}
 
 
+def test_texts_with_the_same_id_lose_only_their_own_repeats(spark):
+    # Made-up lines. Both texts of id 2 have a second line, but only one of them repeats the text of id 1.
+    rows = [(1, "a line that comes again"), (2, "the first of two\na line that comes again"), (2, "the other one\na line of its own"), (3, "given twice"), (3, "given twice")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in left.collect()) == sorted([rows[0], (2, "the first of two"), *rows[2:]])
+
+
 def test_rules_count_repeated_words_and_lines(odd_docs):
     got = {r.doc_id: r for r in quality_rules.apply_quality_rules(odd_docs).collect()}
     assert (got[6].n_words, got[6].n_dup_lines, got[6].n_repeat_words, got[6].base_failed) == (63, 2, 63, True)
