@@ -12,12 +12,13 @@ Long lines may differ in more words. Their few edits always leave a run of at le
 ``COMMON_RUN`` words as it is, so lines that share no chosen shingle with another line
 are out at once. The others are put into families by MinHash
 signatures of their three-word shingles, as near-duplicate documents are, and the
-edit distance of whole lines decides within a family.
+edit distance of whole lines decides among those of a family that are about as long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import near_duplicates
 from .batches import MAP_BITS, cut_lineage, hash_map, steps, text_buffer
 from .near_duplicates import families, least_matches, signatures_of
 from .word_arrays import BACK, BLANKS, PLACES, STEP, mix, powers, shingle_hashes, word_hashes
@@ -44,6 +46,12 @@ COORDINATES = 24
 MATCHES = least_matches((1 - SHINGLE_WORDS / WORDS_PER_EDIT) / (1 + SHINGLE_WORDS / WORDS_PER_EDIT) - 0.02, COORDINATES)
 LINE_BREAK = 10
 ANCHOR_WORDS = 5
+# Lines within the edit bound lie in one band of lengths or in two that follow each other:
+# the longer has at most 20 / 19 as many words.
+BAND = 1.06
+# What names a task that compares long lines, and about how many lines one call compares.
+TASK = ("family", "band", "low", "high")
+LINES_PER_CALL = 2048
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -265,11 +273,9 @@ def within_edits(a: list[int], b: list[int], most: int) -> bool:
     return False
 
 
-def repeats_in_block(words: list[np.ndarray], blocks: np.ndarray) -> list[int]:
+def repeats_in_block(words: list[np.ndarray], signatures: np.ndarray, blocks: np.ndarray) -> list[int]:
     """Which lines, given in the order of their places, have an earlier near copy in the block (or in the other of two)."""
     sizes = np.array([len(own) for own in words])
-    shingles, borders = shingle_hashes(np.concatenate(words), np.r_[0, np.cumsum(sizes)], SHINGLE_WORDS)
-    signatures = signatures_of(shingles, borders[:-1], COORDINATES)
     lists = [own.tolist() for own in words]
     across, found = blocks.min() != blocks.max(), []
     for i in range(1, len(words)):
@@ -285,18 +291,40 @@ def repeats_in_block(words: list[np.ndarray], blocks: np.ndarray) -> list[int]:
     return found
 
 
+def comparisons(members: DataFrame) -> DataFrame:
+    """The ``tasks`` that compare each long line, given by ``doc_id``, ``line``, ``n_words`` and ``family``.
+
+    Every two bands of lengths that follow each other are compared in blocks of
+    bounded size. Lines that are alone there have no task and no row.
+    """
+    band = F.floor(F.log("n_words") / log(BAND)).cast("int")
+    own = cut_lineage(members.withColumn("band", F.explode(F.array(band, band - 1))))
+    blocks = F.ceil(F.greatest(F.count("*") / near_duplicates.BLOCK_CLASSES, F.sum("n_words") / near_duplicates.BLOCK_SHINGLES)).cast("int")
+    sizes = own.groupBy("family", "band").agg(F.count("*").alias("n"), blocks.alias("blocks")).filter("n > 1")
+    own = own.join(sizes, ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id", "line"), "blocks").cast("int"))
+    own = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = F.struct("family", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+    return own.groupBy("doc_id", "line").agg(F.collect_list(task).alias("tasks"))
+
+
 def long_repeats(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines that have an earlier near copy in their family; every pair of a family's blocks is one task's work."""
+    """Hashes of the lines that have an earlier near copy, by the ``tasks`` that compare them."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("line", "ascending")]).combine_chunks()
+        rows = rows.sort_by([(name, "ascending") for name in (*TASK, "doc_id", "line")]).combine_chunks()
         words, ends = word_hashes(*text_buffer(rows["text"].combine_chunks()))
-        found = repeats_in_block(np.split(words, ends[1:-1]), rows["block"].to_numpy())
-        return pa.table({"hash": pa.array(_whole(words, ends, _sums(words))[found].view(np.int64))})
+        shingles, borders = shingle_hashes(words, ends, SHINGLE_WORDS)
+        signatures = signatures_of(shingles, borders[:-1], COORDINATES)
+        own, blocks = np.split(words, ends[1:-1]), rows["block"].to_numpy()
+        changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in TASK], axis=0)
+        starts = np.r_[0, np.flatnonzero(changes) + 1, len(own)].tolist()
+        found = [a + i for a, b in zip(starts[:-1], starts[1:]) for i in repeats_in_block(own[a:b], signatures[a:b], blocks[a:b])]
+        return pa.table({"hash": pa.array(_whole(words, ends, _sums(words))[np.array(found, int)].view(np.int64))})
 
-    met = lines.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("doc_id", "line", "text", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return met.groupBy("family", "low", "high").applyInArrow(compare, "hash long")
+    met = lines.select("doc_id", "line", "text", F.explode("tasks").alias("task")).select("doc_id", "line", "text", "task.*")
+    # Most tasks have a few lines only, so each call takes a share of all tasks.
+    shares = met.count() // LINES_PER_CALL + 1
+    return met.groupBy(F.pmod(F.xxhash64(*TASK), F.lit(shares))).applyInArrow(compare, "hash long")
 
 
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -309,9 +337,10 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     long = lines.filter("size(signature) > 0").groupBy(F.col("hash").alias("doc")).agg(
         F.min(F.struct("doc_id", "line")).alias("place"), F.any_value("n_words").alias("n_shingles"), F.any_value("signature").alias("signature")
     )
-    members = families(long.select("doc", "n_shingles", "signature"), MATCHES).join(long.select("doc", "place"), "doc")
-    chosen = members.select("place.doc_id", "place.line", "family", "blocks", "block").unionByName(chosen, allowMissingColumns=True)
-    chosen = cut_lineage(chosen.groupBy("doc_id", "line").agg(*(F.max(name).alias(name) for name in ("family", "blocks", "block"))))
+    members = families(long.select("doc", "n_shingles", "signature"), MATCHES).select("doc", "family")
+    members = members.join(long.select("doc", "place", F.col("n_shingles").alias("n_words")), "doc")
+    tasks = comparisons(members.select("place.doc_id", "place.line", "n_words", "family"))
+    chosen = cut_lineage(chosen.distinct().join(tasks, ["doc_id", "line"], "full"))
     texts = cut_lineage(line_texts(docs, chosen))
     words = cut_lineage(line_variants(texts)).withColumn("place", F.struct("doc_id", "line"))
     keys = words.select("place", F.explode("keys").alias("key"))
@@ -320,7 +349,7 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = keys.join(earliest, "key").filter("earlier < place").select("place", "earlier").distinct()
     pairs = pairs.join(words.select("place", "hash", "words"), "place").join(words.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
     near = pairs.filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select("hash")
-    return near.union(long_repeats(texts.filter("family IS NOT NULL"))).distinct()
+    return near.union(long_repeats(texts.filter("tasks IS NOT NULL"))).distinct()
 
 
 def text_number() -> Column:
