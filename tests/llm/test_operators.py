@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_rows import data_dir
 from stayline.llm import byte_bpe, fingerprints, language_id, line_dedup, near_duplicates, packing, quality_classifier, quality_rules, token_counts, toxicity
-from stayline.llm.batches import tokenizer_file
+from stayline.llm.batches import cut_lineage, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -208,3 +209,16 @@ def test_long_lines_within_the_edit_bound_share_an_anchor():
                 if len(copy) >= line_dedup.MIN_WORDS_LONG:
                     values, line = line_dedup.anchors(np.r_[words, copy], np.array([0, n, n + len(copy)]))
                     assert set(values[line == 0]) & set(values[line == 1]), n
+
+
+def test_checkpoint_frees_its_shuffles(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffle_files = lambda: {name for name in str(blocks.getAllFiles().mkString("\n")).split("\n") if "/shuffle_" in name}
+    before = shuffle_files()
+    counts = cut_lineage(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert counts.agg(F.sum("count")).first()[0] == 1000
