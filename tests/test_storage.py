@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fixtures import BOUNDARY_CHECKINS, BOUNDARY_ROSTER, BOUNDARY_SCORES, write_tables
 from landed import data_dir
 from stayline.config import EXPORT_CONFIG
+from stayline.operators.backfill import daily_activity
 from stayline.operators.features import class_type_pivot
 from stayline.plans import backfill, cohorts, features, labels, model, outreach, reports, streams
 from stayline.sources.store import SnapshotStore
@@ -118,3 +119,12 @@ def test_too_many_class_types_for_columns(spark):
 def test_tuning_uses_the_models_rounds(spark, fresh_store):
     config = EXPORT_CONFIG.with_(gbt_rounds=3)
     assert {r.rounds for r in model.tune_churn_model(spark, data_dir("sf0.01"), config).collect()} == {3}
+
+
+def test_daily_rows_take_one_shuffle(spark):
+    rows = [(f"{i % 7}", dt.datetime(2024, 1, 1 + i % 3, i % 2 * 5), "Endurance" if i % 4 else None, dt.date(2024, 1 + i % 2, 1), i % 7 % 2) for i in range(200)]
+    log = spark.createDataFrame(rows, "member_id string, class_ts timestamp_ntz, class_type string, landed date, part int")
+    days = daily_activity(log, EXPORT_CONFIG, "landed", "part", together=("landed", "part"))
+    assert days._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, days.collect())) == sorted(map(str, daily_activity(log, EXPORT_CONFIG, "landed", "part").collect()))
