@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fixtures import BOUNDARY_CHECKINS, BOUNDARY_ROSTER, BOUNDARY_SCORES, write_tables
 from landed import data_dir
 from stayline.config import EXPORT_CONFIG
-from stayline.operators.backfill import daily_activity
-from stayline.operators.features import class_type_pivot
+from stayline.operators.backfill import daily_activity, multi_snapshot_features
+from stayline.operators.features import class_type_pivot, feature_store
 from stayline.plans import backfill, cohorts, features, labels, model, outreach, reports, streams
 from stayline.sources.store import SnapshotStore
 from stayline.sources.tables import SCHEMAS
@@ -128,3 +128,15 @@ def test_daily_rows_take_one_shuffle(spark):
     assert days._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(map(str, days.collect())) == sorted(map(str, daily_activity(log, EXPORT_CONFIG, "landed", "part").collect()))
+
+
+def test_many_snapshots_read_the_daily_rows_once(spark, scratch):
+    rows = [(f"{i % 5}", dt.datetime(2024, 1, 1) + dt.timedelta(days=i * i % 170, hours=i % 3 * 9), "Endurance" if i % 4 else "Yoga") for i in range(120)]
+    log = spark.createDataFrame(rows, "member_id string, class_ts timestamp_ntz, class_type string")
+    path = f"{tempfile.mkdtemp(dir=scratch)}/days"
+    daily_activity(log, EXPORT_CONFIG).write.parquet(path)
+    dates = [dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 22), dt.datetime(2024, 2, 29), dt.datetime(2024, 6, 1), dt.datetime(2024, 12, 1)]
+    found = multi_snapshot_features(spark.read.parquet(path), None, dates, EXPORT_CONFIG)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    alone = [row for date in dates for row in feature_store(log, None, date, EXPORT_CONFIG).collect()]
+    assert sorted(map(str, found.collect())) == sorted(map(str, alone))
