@@ -40,7 +40,7 @@ def _parts(spark: SparkSession, data_dir: str, config: ChurnConfig):
     """The snapshot, its cohort sizes and active members per month; without a roster there are no cohorts."""
     snap = snapshot(spark, data_dir, config)
     roster = snap.roster if snap.roster is not None else spark.createDataFrame([], "member_id string, member_since timestamp_ntz")
-    return snap, ops.cohort_sizes(roster), ops.cohort_monthly_active(snap.visit_days(), roster)
+    return snap, ops.cohort_sizes(roster), ops.cohort_monthly_active(snap.checkins(), roster)
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:

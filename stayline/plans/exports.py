@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from ..config import EXPORT_CONFIG, ChurnConfig
 from ..functions.text import is_blank
 from ..functions.times import clamp_to_day, parse_checkin_time
-from ..operators.backfill import daily_activity
+from ..operators.backfill import activity_between
 from ..operators.cleaning import ATTENDANCE_COLUMNS, current_roster, first_checkins
+from ..operators.features import resolve_as_of
 from ..sources import exports as ops
 from ..sources.store import SnapshotStore, own_copy
 from ..sources.tables import read_members, read_table
-from .common import member_days, snapshot_from
+from .common import member_activity, snapshot_from
 from .features import store_features
 
 REJECTIONS_KIND = "export_rejections"
@@ -80,7 +81,7 @@ def export_roster_ingest(spark: SparkSession, data_dir: str, config: ChurnConfig
     """One current record per member from the roster table and the roster export files together."""
     exported = conform_roster(spark, data_dir)
     members = read_members(spark, data_dir)
-    firsts = first_checkins(member_days(spark, data_dir, config), "min_ts")
+    firsts = first_checkins(member_activity(spark, data_dir, config), "min_ts")
     roster = current_roster(members.unionByName(exported.select(*members.columns)), None, firsts)
     return SnapshotStore.for_source(spark, data_dir).replace_table(MERGED_ROSTER_TABLE, roster)
 
@@ -99,4 +100,5 @@ def snapshot_from_csv_folder(
     report_rejections(store, rejected, "attendance")
     report_rejections(store, rejected_rosters, "members")
     checkins = own_copy(typed_checkins(rows, config).select(*ATTENDANCE_COLUMNS))
-    return store_features(store, snapshot_from(checkins, daily_activity(checkins, config), members, config, as_of))
+    snapshot_date = resolve_as_of(checkins, config, as_of)
+    return store_features(store, snapshot_from(checkins, activity_between(checkins, config, [snapshot_date]), members, config, snapshot_date))

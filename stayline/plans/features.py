@@ -13,7 +13,7 @@ from ..functions.times import ts_lit
 from ..operators import cohorts as cohort_ops
 from ..operators import features as ops
 from ..sources.store import SnapshotStore
-from .common import Snapshot, member_days, snapshot
+from .common import Snapshot, member_activity, snapshot
 from .sql_common import ASOF_CTE, ATTENDANCE_CTE, FEATURES_CTE, SNAPSHOT_CTES, with_ctes
 
 FEATURES_KIND = "features"
@@ -21,7 +21,7 @@ COHORT_KIND = "cohort_retention"
 
 
 def resolve_as_of(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
-    as_of = ops.resolve_as_of(member_days(spark, data_dir, config), config, time_col="max_ts")
+    as_of = ops.resolve_as_of(member_activity(spark, data_dir, config), config, time_col="max_ts")
     return spark.range(1).select(ts_lit(as_of).alias("as_of"))
 
 
@@ -111,7 +111,7 @@ def store_features(store: SnapshotStore, snap: Snapshot, inputs: str | None = No
     store.write(FEATURES_KIND, features, snap.as_of, fmt="csv")
     if snap.roster is not None:
         retention = cohort_ops.cohort_retention(
-            cohort_ops.cohort_monthly_active(snap.visit_days(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
+            cohort_ops.cohort_monthly_active(snap.checkins(), snap.roster), cohort_ops.cohort_sizes(snap.roster)
         )
         store.write(COHORT_KIND, retention, snap.as_of, fmt="csv", sort_by=["cohort_month", "attendance_month"], single_file=True)
     return features

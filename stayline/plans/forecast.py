@@ -14,7 +14,7 @@ from ..operators.labels import trainability
 from ..operators.ranking import metrics_by
 from ..operators.trends import engagement_trends
 from ..sources.store import SnapshotStore, inputs_tag, own_copy
-from .common import snapshot
+from .common import member_days, snapshot
 from .memberships import FORWARD_COLUMNS, forward_churn_labels
 from .model import few_tasks, store_model
 from .sql_common import ASOF_CTE, ATTENDANCE_CTE, with_ctes
@@ -28,7 +28,7 @@ LAST_TRAINING_SNAPSHOT = dt.datetime(2024, 5, 31)
 def engagement_trend_features(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:
     """Attendance trends of every member of the snapshot."""
     snap = snapshot(spark, data_dir, config)
-    return engagement_trends(snap.attendance, snap.days, snap.aggregates, snap.as_of)
+    return engagement_trends(snap.attendance, member_days(spark, data_dir, config), snap.aggregates, snap.as_of)
 
 
 ENGAGEMENT_TREND_FEATURES_SQL = with_ctes(ATTENDANCE_CTE, ASOF_CTE, """
@@ -57,8 +57,9 @@ def forecast_churn(spark: SparkSession, data_dir: str, config: ChurnConfig = EXP
     so are its ranking metrics for every later month end, all computed in one job. Without two
     training rows of each class nothing is fitted and scores are null.
     """
-    store, snap = SnapshotStore.for_source(spark, data_dir), snapshot(spark, data_dir, config)
+    # The month ends first: the activity rows that they build serve the newest snapshot as well.
     past = forward_churn_labels(spark, data_dir, config).select(*FORWARD_COLUMNS, F.col("churned_next_30").alias("churned"))
+    store, snap = SnapshotStore.for_source(spark, data_dir), snapshot(spark, data_dir, config)
     active = snap.training().filter("churned = 0 AND attend_recent_28 >= 1")
     rows = own_copy(past.union(active.select(*FORWARD_COLUMNS, F.lit(None).cast("bigint"))))
     train = rows.filter(F.col("snapshot_as_of") <= ts_lit(LAST_TRAINING_SNAPSHOT))

@@ -13,7 +13,7 @@ from ..operators import memberships as ops
 from ..operators.cleaning import current_roster, first_checkins
 from ..sources.tables import read_members
 from .backfill import backfill_feature_snapshots, stacked_training_snapshots
-from .common import member_days
+from .common import member_activity
 
 FORECAST_DAYS = 30
 FORWARD_COLUMNS = (
@@ -26,7 +26,7 @@ DRIFT_NUMBERS = (
 
 
 def _roster(spark: SparkSession, data_dir: str, config: ChurnConfig) -> DataFrame:
-    return current_roster(read_members(spark, data_dir), None, first_checkins(member_days(spark, data_dir, config), "min_ts"))
+    return current_roster(read_members(spark, data_dir), None, first_checkins(member_activity(spark, data_dir, config), "min_ts"))
 
 
 def monthly_membership_flow(spark: SparkSession, data_dir: str, config: ChurnConfig = EXPORT_CONFIG) -> DataFrame:

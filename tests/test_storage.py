@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fixtures import BOUNDARY_CHECKINS, BOUNDARY_ROSTER, BOUNDARY_SCORES, write_tables
 from landed import data_dir
 from stayline.config import EXPORT_CONFIG
-from stayline.operators.backfill import daily_activity, multi_snapshot_features
+from stayline.operators.backfill import activity_between, daily_activity, member_aggregates, multi_snapshot_features
 from stayline.operators.features import class_type_pivot, feature_store
-from stayline.plans import backfill, cohorts, features, labels, model, outreach, reports, streams
+from stayline.plans import backfill, cohorts, common, features, labels, model, outreach, reports, streams
 from stayline.sources.store import SnapshotStore
 from stayline.sources.tables import SCHEMAS
 
@@ -140,3 +140,34 @@ def test_many_snapshots_read_the_daily_rows_once(spark, scratch):
     assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
     alone = [row for date in dates for row in feature_store(log, None, date, EXPORT_CONFIG).collect()]
     assert sorted(map(str, found.collect())) == sorted(map(str, alone))
+
+
+def test_few_rows_per_member_give_the_same_snapshots(spark):
+    """Check-ins (made up) at, just before and just after both ends of every window."""
+    dates = [dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 29), dt.datetime(2024, 4, 30)]
+    ends = [date - dt.timedelta(days=days) for date in dates for days in (0, 28, 29, 84)]
+    times = [end + dt.timedelta(microseconds=shift) for end in ends for shift in (-1, 0, 1)]
+    times += [dt.datetime(1999, 5, 1, 8), dt.datetime(2030, 1, 1)] + [dt.datetime(2024, 3, 1, hour) for hour in range(20)]
+    rows = [(f"{i % 3}{part}", time, "Endurance " if i % 4 else "Yoga") for i, time in enumerate(times) for part in "ab"]
+    log = spark.createDataFrame(rows, "member_id string, class_ts timestamp_ntz, class_type string")
+    activity = activity_between(log, EXPORT_CONFIG, dates)
+    assert activity.count() < daily_activity(log, EXPORT_CONFIG).count() and activity.agg(F.sum("n")).first()[0] == len(rows)
+    found = multi_snapshot_features(activity, None, dates, EXPORT_CONFIG)
+    alone = [row for date in dates for row in feature_store(log, None, date, EXPORT_CONFIG).collect()]
+    assert sorted(map(str, found.collect())) == sorted(map(str, alone))
+    for date in dates:
+        aggregates = member_aggregates(activity_between(log, EXPORT_CONFIG, [date]), date, EXPORT_CONFIG)
+        one = feature_store(log, None, date, EXPORT_CONFIG, aggregates)
+        assert sorted(map(str, one.collect())) == sorted(str(row) for row in alone if row.snapshot_as_of == date)
+
+
+def test_snapshots_store_no_daily_rows(spark, fresh_store, folder):
+    write_tables(spark, folder, BOUNDARY_CHECKINS, BOUNDARY_ROSTER)
+    store = SnapshotStore.for_source(spark, folder)
+    rows = features.generate_feature_store(spark, folder).count()
+    assert rows and not store.versions(common.DAYS_KIND)
+    kept = store.versions(common.ACTIVITY_KIND)["2024-09-28"].path
+    assert features.feature_snapshot(spark, folder).count() == rows
+    assert store.versions(common.ACTIVITY_KIND)["2024-09-28"].path == kept
+    write_tables(spark, folder, BOUNDARY_CHECKINS[:1])
+    assert features.feature_snapshot(spark, folder).count() == 1
