@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from ..config import BACKFILL_FIRST_MONTH, BACKFILL_LAST_MONTH, EXPORT_CONFIG, ChurnConfig, month_ends
 from ..operators import backfill as ops
 from ..operators import labels as label_ops
+from ..operators.cleaning import current_roster, first_checkins
 from ..operators.features import FEATURE_COLUMNS
-from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy
-from .common import member_days, snapshot
+from ..sources.store import SnapshotStore, date_text, inputs_tag, own_copy, path_exists
+from ..sources.tables import read_members
+from .common import member_activity
 from .sql_common import ATTENDANCE_CTE, ROSTER_CTE, strip_sql, with_ctes
 
 BACKFILL_KIND = "features_backfill"
@@ -61,12 +63,14 @@ def build_feature_backfill(
     pending = [d for d in wanted if date_text(d) not in done]
     if not pending:
         return []
-    snap = snapshot(spark, data_dir, config)
-    daily = member_days(spark, data_dir, config)
-    roster = own_copy(snap.roster) if snap.roster is not None else None
+    # The log is read once for all dates; every batch starts from these few rows per member.
+    activity = member_activity(spark, data_dir, config, others=pending)
+    roster = None
+    if path_exists(spark, f"{data_dir}/members.parquet"):
+        roster = own_copy(current_roster(read_members(spark, data_dir), None, first_checkins(activity, "min_ts")))
     for start in range(0, len(pending), batch):
         chunk = pending[start : start + batch]
-        rows = ops.multi_snapshot_features(daily, roster, chunk, config)
+        rows = ops.multi_snapshot_features(activity.repartition("member_id"), roster, chunk, config)
         store.write_dates(BACKFILL_KIND, rows.hint("rebalance", F.col("snapshot_as_of")), F.col("snapshot_as_of"), chunk, tag)
     return pending
 

@@ -16,6 +16,7 @@ from fixtures import BOUNDARY_CHECKINS, BOUNDARY_ROSTER, BOUNDARY_SCORES, write_
 from landed import data_dir
 from stayline.config import EXPORT_CONFIG
 from stayline.operators.backfill import activity_between, daily_activity, member_aggregates, multi_snapshot_features
+from stayline.operators.cleaning import clean_attendance
 from stayline.operators.features import class_type_pivot, feature_store
 from stayline.plans import backfill, cohorts, common, features, labels, model, outreach, reports, streams
 from stayline.sources.store import SnapshotStore
@@ -171,3 +172,16 @@ def test_snapshots_store_no_daily_rows(spark, fresh_store, folder):
     assert store.versions(common.ACTIVITY_KIND)["2024-09-28"].path == kept
     write_tables(spark, folder, BOUNDARY_CHECKINS[:1])
     assert features.feature_snapshot(spark, folder).count() == 1
+
+
+def test_backfill_stores_no_daily_rows(spark, fresh_store, folder):
+    write_tables(spark, folder, [("A", "2022-01-05 09:00:00", None)], BOUNDARY_ROSTER)
+    assert backfill.backfill_feature_snapshots(spark, folder).count() == 32
+    assert not SnapshotStore.for_source(spark, folder).versions(common.DAYS_KIND)
+
+
+def test_checkin_times_are_parsed_once(spark):
+    log = spark.createDataFrame([("A", "2024-01-05 09:00:00", None), ("A", "2024-02-30", None), ("B", None, None)], "member_id string, check_in_time string, class_type string")
+    clean = clean_attendance(log, EXPORT_CONFIG)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert [tuple(r) for r in clean.collect()] == [("A", dt.datetime(2024, 1, 5, 9), "CrossFit")]
