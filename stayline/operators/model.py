@@ -87,7 +87,6 @@ def churn_pipeline(train: DataFrame, config: ChurnConfig, **gbt_params) -> Pipel
         lossType="logistic",
         labelCol="label",
         featuresCol="features",
-        cacheNodeIds=True,
         checkpointInterval=10,
     )
     params.update(gbt_params)

@@ -53,3 +53,18 @@ def test_encoding_and_scaling(spark, config):
     training = model.snapshot(spark, d, config).training()
     bands = training.select("tenure_bucket").distinct().count()
     assert onehot.select(F.size("tenure_bucket_onehot")).distinct().collect()[0][0] == bands
+
+
+def test_boosting_keeps_no_node_ids(spark, config):
+    """Rows find their place in a shallow tree faster than stored places are read; the trees are the same."""
+    number = lambda step: (F.col("id") * step % 97).cast("bigint")
+    rows = spark.range(2000).select(
+        *[number(step).alias(c) for step, c in enumerate(config.numeric_inputs, 3)],
+        *[(F.col("id") % 3).cast("string").alias(c) for c in config.categorical_inputs],
+        ((number(3) + number(5)) % 7 < 3).cast("bigint").alias("churned"),
+    ).coalesce(1)
+    found = ops.churn_pipeline(rows, config, maxIter=3)
+    assert not found.getStages()[-1].getCacheNodeIds()
+    stored = ops.churn_pipeline(rows, config, maxIter=3, cacheNodeIds=True)
+    trees = [pipeline.fit(rows).stages[-1].toDebugString.split("\n", 1)[1] for pipeline in (found, stored)]
+    assert trees[0] == trees[1] and "If (feature" in trees[0]
