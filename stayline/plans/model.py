@@ -23,7 +23,10 @@ MODEL_KIND = "model"
 MODEL_FORMAT = "mllib"
 IMPORTANCE_KIND = "feature_importance"
 TUNING_KIND = "model_tuning"
+# Boosting gives a task this many rows up to FEW_TASKS tasks; beyond, tasks grow up to MOST_ROWS_PER_TASK.
 ROWS_PER_TASK = 50_000
+FEW_TASKS = 24
+MOST_ROWS_PER_TASK = 500_000
 
 
 def _split_rows(training: DataFrame, config: ChurnConfig) -> DataFrame:
@@ -44,8 +47,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str, config: ChurnConfig = EXP
 
 
 def few_tasks(rows: DataFrame, count: int) -> DataFrame:
-    """``rows`` in as many partitions as their number needs: boosting runs many short jobs over them."""
-    return own_copy(rows.repartition(max(1, count // ROWS_PER_TASK)))
+    """``rows`` in as few partitions as their number allows: boosting runs many short jobs over them.
+
+    Each job adds up the partitions' statistics in as many tasks again, so its
+    overhead grows with the square of their number.
+    """
+    return own_copy(rows.repartition(max(1, min(count // ROWS_PER_TASK, FEW_TASKS), count // MOST_ROWS_PER_TASK)))
 
 
 def store_model(store: SnapshotStore, kind: str, model: PipelineModel, as_of: dt.datetime, inputs: str) -> None:

@@ -55,6 +55,12 @@ def test_encoding_and_scaling(spark, config):
     assert onehot.select(F.size("tenure_bucket_onehot")).distinct().collect()[0][0] == bands
 
 
+def test_boosting_runs_in_few_tasks(spark):
+    rows = spark.range(100)
+    tasks = {count: model.few_tasks(rows, count).rdd.getNumPartitions() for count in (100, 450_000, 5_000_000, 27_000_000)}
+    assert tasks == {100: 1, 450_000: 9, 5_000_000: 24, 27_000_000: 54}
+
+
 def test_boosting_keeps_no_node_ids(spark, config):
     """Rows find their place in a shallow tree faster than stored places are read; the trees are the same."""
     number = lambda step: (F.col("id") * step % 97).cast("bigint")
